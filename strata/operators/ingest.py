@@ -12,6 +12,7 @@ Raw records become Bronze rows that every later layer can rely on:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,11 +45,13 @@ def to_bronze(
     run: RunContext,
     source: str = DEFAULT_SOURCE,
     model_input_flag: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Raw change records (with ``batch_file``) to Bronze rows, one per input row.
 
     The fingerprint is taken over the payload as received, before the lineage
     columns replace the producer's ``source`` and ``model_input_flag``.
+    ``carry`` names input columns to keep after the Bronze columns.
     """
     run_ts = F.lit(run.run_ts).cast("timestamp")
     event_time = parse_utc_time("timestamp")
@@ -70,7 +73,9 @@ def to_bronze(
         "updated_at": change_time(),
         "run_id": F.lit(run.run_id),
     }
-    return raw.select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in BRONZE.fields])
+    return raw.select(
+        *[columns[f.name].cast(f.dataType).alias(f.name) for f in BRONZE.fields], *carry
+    )
 
 
 def newer_than_mark(

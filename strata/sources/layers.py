@@ -60,15 +60,20 @@ def cluster_for_write(
 ) -> DataFrame:
     """Arrange rows so a partitioned write makes few, large files.
 
-    With ``spread_by`` rows are shuffled on the partition columns plus a hash
-    of that column modulo ``files_per_partition``, so even the largest
-    partition is written by several tasks.  Without it no shuffle happens and
-    each task writes its rows partition by partition (best when there are few
-    partition values, e.g. one snapshot day).
+    With ``spread_by`` rows are rebalanced on the partition columns: adaptive
+    execution merges small output partitions and splits a skewed one (a hot
+    day) across several tasks, so neither tiny files nor a straggler task
+    appear.  Without adaptive execution a hash of ``spread_by`` modulo
+    ``files_per_partition`` is added to the shuffle key instead.  Without
+    ``spread_by`` no shuffle happens and each task writes its rows partition by
+    partition (best when there are few partition values, e.g. one snapshot day).
     """
     if not by:
         return df
     if spread_by is not None:
+        adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true") == "true"
+        if adaptive:
+            return df.hint("rebalance", *by)
         salt = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(files_per_partition))
         return df.repartition(*[F.col(c) for c in by], salt)
     return df.sortWithinPartitions(*by)
