@@ -53,7 +53,20 @@ def to_bronze(
     columns replace the producer's ``source`` and ``model_input_flag``.
     ``carry`` names input columns to keep after the Bronze columns.
     """
-    run_ts = F.lit(run.run_ts).cast("timestamp")
+    return bronze_columns(
+        raw, F.lit(run.run_id), F.lit(run.run_ts).cast("timestamp"), source, model_input_flag, carry
+    )
+
+
+def bronze_columns(
+    raw: DataFrame,
+    run_id: Column,
+    run_ts: Column,
+    source: str = DEFAULT_SOURCE,
+    model_input_flag: bool = True,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Bronze rows with run identity given as columns (e.g. a streaming batch's time)."""
     event_time = parse_utc_time("timestamp")
     columns = {
         "batch_file": F.col("batch_file"),
@@ -71,7 +84,7 @@ def to_bronze(
         "pk": event_key(F.col("user_id"), F.col("event_type"), event_time),
         "op": change_kind(),
         "updated_at": change_time(),
-        "run_id": F.lit(run.run_id),
+        "run_id": run_id,
     }
     return raw.select(
         *[columns[f.name].cast(f.dataType).alias(f.name) for f in BRONZE.fields], *carry

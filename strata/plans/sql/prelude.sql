@@ -19,6 +19,7 @@ bronze AS (
          coalesce(op, 'I') AS op,
          coalesce(upd_ts, event_ts) AS updated_at,
          event_ts,
+         feed.op AS raw_op, feed.updated_at AS raw_updated_at, source, model_input_flag,
          sha256(concat_ws('||', user_id, event_type,
                 strftime(event_ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f'))) AS pk,
          sha256(concat_ws('||',
