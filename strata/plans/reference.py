@@ -16,9 +16,14 @@ def reference_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql") if p.stem != "prelude")
 
 
+def prelude_sql() -> str:
+    """The shared definitions (feed, bronze, valid, winners, silver, gold) as a WITH list."""
+    return (_SQL_DIR / "prelude.sql").read_text()
+
+
 def reference_sql(name: str) -> str | None:
     """Full DuckDB statement for report ``name``, or None when there is none."""
     body = _SQL_DIR / f"{name}.sql"
     if not body.exists():
         return None
-    return (_SQL_DIR / "prelude.sql").read_text() + "\n" + body.read_text()
+    return prelude_sql() + "\n" + body.read_text()

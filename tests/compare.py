@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("change_feed", "landing_files", "ingest_runs", "layer_schemas")
@@ -41,12 +42,12 @@ def _norm(v):
         return dt.datetime(v.year, v.month, v.day).isoformat()
     if v is pd.NaT:
         return None
-    if hasattr(v, "item"):
-        return _norm(v.item())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if hasattr(v, "item"):
+        return _norm(v.item())
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
