@@ -156,7 +156,8 @@ def quality_report(
     A failed check is reported, never raised.  Returns the report read back.
     """
     silver = read_silver(spark, paths)
-    ok = schema_fits(spark, "silver", silver.schema, expected_schemas)
+    stored = spark.read.parquet(paths.silver).schema  # as written, partition columns inferred
+    ok = schema_fits(spark, "silver", stored, expected_schemas)
     report = quality_summary(silver, run.run_ts_text, schema_ok=ok)
     layers.replace_single_json(report, paths.quality)
     return spark.read.schema(schemas.QUALITY).json(paths.quality)

@@ -36,15 +36,23 @@ def quarantine_corrupt_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_files(tables.landing_files(spark, data_dir), paths)
 
 
-def ingest_json_files(spark: SparkSession, files: DataFrame, paths: LayerPaths, run: RunContext) -> DataFrame:
-    """Quarantine corrupt files and append every record of the valid ones to Bronze.
+def ingest_json_files(
+    spark: SparkSession,
+    files: DataFrame,
+    paths: LayerPaths,
+    run: RunContext,
+    mark_on: str | None = None,
+) -> DataFrame:
+    """Quarantine corrupt files and append the records of the valid ones to Bronze.
 
     Each record keeps its file as ``batch_file``; records repeated across files
-    stay repeated.  Returns the rows this run appended.
+    stay repeated.  ``mark_on`` makes the run incremental like ``bronze_ingest``
+    (e.g. over a folder read with ``json_files.landed_files``).  Returns the
+    rows this run appended.
     """
     quarantine_files(files, paths)
     records = json_files.read_json_events(files).withColumnRenamed("file_name", "batch_file")
-    return jobs.bronze_ingest(spark, records, paths, run, mark_on=None)
+    return jobs.bronze_ingest(spark, records, paths, run, mark_on=mark_on)
 
 
 def bronze_ingest_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,3 +143,23 @@ def field_profile(files: DataFrame, content: str = "content") -> DataFrame:
             F.collect_set(F.when(F.col("json_type") != "null", F.col("json_type")))
         ).alias("json_types"),
     )
+
+
+def landed_files(spark, path: str, pattern: str = "*.json", recursive: bool = True) -> DataFrame:
+    """A folder of landed JSON files as (file_name, arrived_at, content) rows.
+
+    Each file becomes one row with its full text; ``arrived_at`` is the file's
+    modification time.  The result feeds ``read_json_events``,
+    ``corrupt_files`` and ``field_profile`` like a table of landed files.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", str(recursive).lower())
+        .load(path)
+    )
+    return files.select(
+        F.col("path").alias("file_name"),
+        F.col("modificationTime").alias("arrived_at"),
+        F.col("content").cast("string").alias("content"),
+    )

@@ -50,3 +50,14 @@ def test_field_profile(spark):
     assert prof["op"]["null_records"] == 1 and prof["op"]["json_types"] == []
     assert prof["context"]["json_types"] == ["object"]
     assert prof["timestamp"]["json_types"] == ["number", "string"]
+
+
+def test_folder_of_landed_files(spark, tmp_path):
+    for name in ("array.json", "truncated.json", "object.json"):
+        (tmp_path / "dt=2024-03-10").mkdir(exist_ok=True)
+        (tmp_path / "dt=2024-03-10" / name).write_text(FILES[name], encoding="utf-8")
+    files = json_files.landed_files(spark, str(tmp_path))
+    assert files.count() == 3
+    records = json_files.read_json_events(files)
+    assert records.count() == 3
+    assert [r["reason"] for r in json_files.corrupt_files(files).collect()] == ["not_json"]
