@@ -204,3 +204,37 @@ def state_changes(valid: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFra
     return counts.where(
         (F.col("inserted") + F.col("updated") + F.col("deleted") + F.col("unchanged")) > 0
     )
+
+
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str] = ("pk",), order: Sequence[Column] | None = None
+) -> DataFrame:
+    """Keep one row per key: the first by ``order`` (default: latest-wins change order).
+
+    A ``row_number() == 1`` filter, which Spark plans as a per-task group limit
+    before the shuffle and again after it.
+    """
+    from pyspark.sql import Window
+
+    if order is None:
+        order = [
+            F.col("updated_at").desc_nulls_last(),
+            op_rank("op").desc(),
+            F.col("feature_hash").desc(),
+        ]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def ensure_event_timestamp(df: DataFrame) -> DataFrame:
+    """Parse ``timestamp`` into ``event_timestamp`` unless that column already exists."""
+    if "event_timestamp" in df.columns:
+        return df
+    return df.withColumn("event_timestamp", parse_utc_time("timestamp"))
+
+
+def ensure_event_date(df: DataFrame) -> DataFrame:
+    """Derive the UTC ``event_date`` unless that column already exists."""
+    if "event_date" in df.columns:
+        return df
+    return df.withColumn("event_date", utc_date("event_timestamp"))

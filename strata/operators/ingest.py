@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from strata.context import RunContext
 from strata.functions.changes import INSERT
-from strata.functions.hashing import event_key, payload_hash
+from strata.functions.hashing import NULL_TOKEN, canonical_text, event_key, payload_hash, sha256_hex
 from strata.functions.times import parse_utc_time
-from strata.schemas import BRONZE, RAW_PAYLOAD
+from strata.schemas import BRONZE, RAW_PAYLOAD, RAW_PAYLOAD_FIELDS
+
+RAW_PAYLOAD_NAMES = tuple(RAW_PAYLOAD_FIELDS)
 
 DEFAULT_SOURCE = "crawler"
 
@@ -40,6 +42,61 @@ def change_kind() -> Column:
     return F.coalesce(F.col("op"), F.lit(INSERT))
 
 
+def add_feature_hash(
+    df: DataFrame,
+    columns: Sequence[str] = RAW_PAYLOAD_NAMES,
+    null_token: str | None = NULL_TOKEN,
+    name: str = "feature_hash",
+) -> DataFrame:
+    """Fingerprint ``columns`` (in the given order) into ``feature_hash``.
+
+    With ``null_token`` (the default) NULLs are hashed as that token, so the
+    position of a NULL matters; with ``None`` NULL parts are skipped.
+    """
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    parts = [canonical_text(F.col(c), types[c]) for c in columns]
+    return df.withColumn(name, sha256_hex(parts, null_token=null_token))
+
+
+def add_primary_key(
+    df: DataFrame,
+    user: str = "user_id",
+    event_type: str = "event_type",
+    event_time: Column | None = None,
+    name: str = "pk",
+) -> DataFrame:
+    """Add ``pk``, the key shared by every version of one event (user, type, instant)."""
+    when = parse_utc_time("timestamp") if event_time is None else event_time
+    return df.withColumn(name, event_key(F.col(user), F.col(event_type), when))
+
+
+def apply_change_contract(df: DataFrame, run_id: Column | str) -> DataFrame:
+    """Guarantee ``op`` (default ``'I'``), a typed ``updated_at`` and ``run_id`` on every row."""
+    rid = F.lit(run_id) if isinstance(run_id, str) else run_id
+    return df.withColumns({"op": change_kind(), "updated_at": change_time(), "run_id": rid.cast("string")})
+
+
+def add_lineage(
+    df: DataFrame,
+    run_ts: Column | dt.datetime,
+    source: str = DEFAULT_SOURCE,
+    model_input_flag: bool = True,
+) -> DataFrame:
+    """Stamp ingestion and inference time, source label and model-input flag.
+
+    Same-named producer columns are replaced.
+    """
+    ts = F.lit(run_ts).cast("timestamp") if isinstance(run_ts, dt.datetime) else run_ts
+    return df.withColumns(
+        {
+            "ingestion_ts": ts,
+            "source": F.lit(source),
+            "model_input_flag": F.lit(model_input_flag),
+            "inference_ts": ts,
+        }
+    )
+
+
 def to_bronze(
     raw: DataFrame,
     run: RunContext,
@@ -66,31 +123,32 @@ def bronze_columns(
     model_input_flag: bool = True,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Bronze rows with run identity given as columns (e.g. a streaming batch's time)."""
-    event_time = parse_utc_time("timestamp")
-    columns = {
-        "batch_file": F.col("batch_file"),
-        "user_id": F.col("user_id"),
-        "event_type": F.col("event_type"),
-        "timestamp": F.col("timestamp"),
-        "page": F.col("page"),
-        "amount": F.col("amount"),
-        "device": F.col("device"),
-        "ingestion_ts": run_ts,
-        "source": F.lit(source),
-        "model_input_flag": F.lit(model_input_flag),
-        "inference_ts": run_ts,
-        "feature_hash": payload_fingerprint(),
-        "pk": event_key(F.col("user_id"), F.col("event_type"), event_time),
-        "op": change_kind(),
-        "updated_at": change_time(),
-        "run_id": run_id,
-    }
-    return raw.select(
-        *[columns[f.name].cast(f.dataType).alias(f.name) for f in BRONZE.fields], *carry
+    """Bronze rows with run identity given as columns (e.g. a streaming batch's time).
+
+    Fingerprint, key, change contract, lineage, in that order; Catalyst
+    collapses the steps into one projection.
+    """
+    return (
+        raw.transform(add_feature_hash)
+        .transform(add_primary_key)
+        .transform(lambda d: apply_change_contract(d, run_id))
+        .transform(lambda d: add_lineage(d, run_ts, source, model_input_flag))
+        .select(*[F.col(f.name).cast(f.dataType) for f in BRONZE.fields], *carry)
     )
 
 
+def newer_by_event_time(df: DataFrame, mark: dt.datetime | None) -> DataFrame:
+    """Rows whose parsed event time is strictly after the mark (all rows without one)."""
+    return newer_than_mark(df, parse_utc_time("timestamp"), mark)
+
+
+def newer_by_updated_at(
+    df: DataFrame, mark: dt.datetime | None, lookback: dt.timedelta | None = None
+) -> DataFrame:
+    """Rows whose change time is after the mark (minus an optional lookback)."""
+    return newer_than_mark(df, "updated_at", mark, lookback)
+
+
 def newer_than_mark(
     df: DataFrame,
     column: Column | str,

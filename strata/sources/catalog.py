@@ -73,3 +73,15 @@ def _same_location(a: str, b: str) -> bool:
 def refresh_partitions(spark: SparkSession, qualified: str) -> None:
     """Make partitions written since registration visible."""
     spark.catalog.recoverPartitions(qualified)
+
+
+def register_partitioned_table(
+    spark: SparkSession,
+    database: str,
+    name: str,
+    path: str,
+    partition_columns: Sequence[str],
+    database_location: str | None = None,
+) -> str:
+    """Register a partitioned layer and recover its partitions so all rows are visible."""
+    return register_table(spark, database, name, path, partition_columns, database_location)

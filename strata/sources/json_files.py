@@ -163,3 +163,8 @@ def landed_files(spark, path: str, pattern: str = "*.json", recursive: bool = Tr
         F.col("modificationTime").alias("arrived_at"),
         F.col("content").cast("string").alias("content"),
     )
+
+
+def capture_corrupt_records(files: DataFrame, content: str = "content") -> tuple[DataFrame, DataFrame]:
+    """Split landed files into (records of valid files, corrupt files with their text)."""
+    return read_json_events(files, content), corrupt_files(files, content)

@@ -119,3 +119,13 @@ def append_json_lines(df: DataFrame, path: str) -> None:
 def replace_single_json(df: DataFrame, path: str) -> None:
     """Replace a small report with a folder holding exactly one JSON part file."""
     df.coalesce(1).write.mode("overwrite").json(path)
+
+
+def append_audit_log(record: DataFrame, path: str) -> None:
+    """Append run records to the JSON Lines audit log; earlier records are kept."""
+    append_json_lines(record, path)
+
+
+def write_quality_report(report: DataFrame, path: str) -> None:
+    """Replace the quality report with one JSON file."""
+    replace_single_json(report, path)
