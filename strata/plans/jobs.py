@@ -76,43 +76,58 @@ def bronze_ingest_rerun_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended
 
 
+RUN_FILES = "run_id string, batch_file string"
+
+
 def _run_log(spark: SparkSession, paths: LayerPaths) -> DataFrame:
     return layers.read_layer_or_empty(spark, paths.run_log, schemas.INGEST_RUNS)
 
 
+def _run_files(spark: SparkSession, paths: LayerPaths) -> DataFrame:
+    from pyspark.sql.types import _parse_datatype_string
+
+    return layers.read_layer_or_empty(spark, f"{paths.run_log}_files", _parse_datatype_string(RUN_FILES))
+
+
+def taken_up_files(spark: SparkSession, earlier_runs: DataFrame, paths: LayerPaths) -> DataFrame:
+    """Files taken up by successful Bronze runs: listed in the given run log or in our own."""
+    ok = (F.col("job_name") == "bronze_ingest") & (F.col("status") == "SUCCESS")
+    listed = earlier_runs.where(ok).select(F.explode("files").alias("batch_file"))
+    own_ok = _run_log(spark, paths).where(ok).select("run_id")
+    own = _run_files(spark, paths).join(own_ok, "run_id", "left_semi").select("batch_file")
+    return listed.unionByName(own).distinct()
+
+
 def resume_ingest(
     spark: SparkSession, feed: DataFrame, earlier_runs: DataFrame, paths: LayerPaths, run: RunContext
 ) -> DataFrame:
     """Take up exactly the landed files that no successful earlier run took up.
 
     Files listed only by failed or unfinished runs are taken up again.  The run
-    is recorded in the run log with its files and status, so repeating it
-    after success appends nothing.  Returns the rows this run appended.
+    is recorded in the run log with its status, and its files one row each in
+    the run-files table (a run may take up any number of files, so they are
+    never gathered into one row).  Repeating the run after success appends
+    nothing.  Returns the rows this run appended.
     """
-    log = earlier_runs.unionByName(_run_log(spark, paths))
-    done = (
-        log.where((F.col("job_name") == "bronze_ingest") & (F.col("status") == "SUCCESS"))
-        .select(F.explode("files").alias("batch_file"))
-        .distinct()
-    )
-    pending = feed.join(done, "batch_file", "left_anti")
+    pending = feed.join(taken_up_files(spark, earlier_runs, paths), "batch_file", "left_anti")
     records = to_bronze(pending, run)
     layers.append_layer(records, paths.bronze)
     appended = layers.read_layer(spark, paths.bronze, schemas.BRONZE).where(F.col("run_id") == run.run_id)
+    appended.select(F.lit(run.run_id).alias("run_id"), "batch_file").distinct().write.mode("append").parquet(
+        f"{paths.run_log}_files"
+    )
+    rows = appended.count()
     run_ts = F.lit(run.run_ts).cast("timestamp")
-    record = appended.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sort_array(F.collect_set("batch_file")).alias("files"),
-    ).select(
+    record = spark.range(1).select(
         F.lit(run.run_id).alias("run_id"),
         F.lit("bronze_ingest").alias("job_name"),
         run_ts.alias("started_at"),
         run_ts.alias("finished_at"),
         F.lit("SUCCESS").alias("status"),
-        F.col("rows").cast("bigint").alias("rows_in"),
-        F.col("rows").cast("bigint").alias("rows_out"),
+        F.lit(rows).cast("bigint").alias("rows_in"),
+        F.lit(rows).cast("bigint").alias("rows_out"),
         F.lit(None).cast("string").alias("high_water_mark"),
-        F.col("files"),
+        F.lit(None).cast("array<string>").alias("files"),
         F.lit(None).cast("date").alias("as_of"),
     )
     layers.append_layer(record, paths.run_log)

@@ -118,3 +118,18 @@ def test_quality_gate_blocks_gold_only_when_on(spark, paths):
         jobs.daily_run(spark, raw, expected, paths, RUN1, gate_on_quality=True)
     other = LayerPaths(new_workspace(spark, "test"))
     assert jobs.daily_run(spark, raw, expected, other, RUN1).count() == 1
+
+
+def test_resume_takes_up_unprocessed_files_once(spark, paths):
+    from strata.plans.jobs import resume_ingest
+
+    raw = feed(spark, [change(user="a", batch_file="raw/1.json"), change(user="b", batch_file="raw/2.json"),
+                       change(user="c", batch_file="raw/3.json")])
+    runs = spark.createDataFrame(
+        [("r1", "bronze_ingest", "SUCCESS", ["raw/1.json"]), ("r2", "bronze_ingest", "FAILED", ["raw/2.json"])],
+        "run_id string, job_name string, status string, files array<string>",
+    ).select(*[F.col(f.name) if f.name in ("run_id", "job_name", "status", "files")
+               else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.INGEST_RUNS.fields])
+    first = resume_ingest(spark, raw, runs, paths, RUN1)
+    assert sorted(r["user_id"] for r in first.collect()) == ["b", "c"]
+    assert resume_ingest(spark, raw, runs, paths, RUN2).count() == 0
