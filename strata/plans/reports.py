@@ -105,3 +105,8 @@ def recency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per days-since-last-event value in the 2024-05-15 snapshot."""
     gold = features.user_features(common.silver(spark, data_dir), common.SNAPSHOT_DAY)
     return features.recency_distribution(gold, common.SNAPSHOT_DAY)
+
+
+def user_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user 7- and 28-day event, click and purchase counts before 2024-05-15."""
+    return features.activity_windows(common.silver(spark, data_dir), common.SNAPSHOT_DAY)
