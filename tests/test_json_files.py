@@ -61,3 +61,56 @@ def test_folder_of_landed_files(spark, tmp_path):
     records = json_files.read_json_events(files)
     assert records.count() == 3
     assert [r["reason"] for r in json_files.corrupt_files(files).collect()] == ["not_json"]
+
+
+def _python_view(content):
+    """What a plain JSON parser says about one landed file: (reason, records)."""
+    import json
+
+    try:
+        value = json.loads(content)
+    except ValueError:
+        return "not_json", []
+    records = value if isinstance(value, list) else [value]
+    if not isinstance(value, (list, dict)) or not all(isinstance(r, dict) for r in records):
+        return "not_json", []
+    strings = ("user_id", "event_type", "timestamp", "page", "device", "op", "updated_at", "source")
+    for r in records:
+        for k in strings:
+            if r.get(k) is not None and not isinstance(r[k], str):
+                return "bad_type", records
+        amount = r.get("amount")
+        if amount is not None and (isinstance(amount, bool) or not isinstance(amount, (int, float))):
+            return "bad_type", records
+        flag = r.get("model_input_flag")
+        if flag is not None and not isinstance(flag, bool):
+            return "bad_type", records
+    return None, records
+
+
+def test_landing_files_match_python_json(spark, data_root):
+    import os
+    from collections import Counter
+
+    from strata.sources import tables
+
+    files = tables.landing_files(spark, os.path.join(data_root, "sf0.1"))
+    expected = {r["file_name"]: _python_view(r["content"]) for r in files.collect()}
+    corrupt = {r["file_name"]: r["reason"] for r in json_files.corrupt_files(files).collect()}
+    assert corrupt == {f: reason for f, (reason, _) in expected.items() if reason}
+    got = Counter((r["file_name"], r["record_no"], r["user_id"], r["amount"], r["page"])
+                  for r in json_files.read_json_events(files).collect())
+    want = Counter((f, i, rec.get("user_id"), None if rec.get("amount") is None else float(rec["amount"]), rec.get("page"))
+                   for f, (reason, recs) in expected.items() if not reason for i, rec in enumerate(recs))
+    assert got == want
+    profile = {r["field"]: (r["records"], r["null_records"]) for r in json_files.field_profile(files).collect()}
+    fields = Counter()
+    nulls = Counter()
+    for reason, recs in expected.values():
+        if reason == "not_json":
+            continue
+        for rec in recs:
+            for k, v in rec.items():
+                fields[k] += 1
+                nulls[k] += v is None
+    assert profile == {k: (fields[k], nulls[k]) for k in fields}
