@@ -50,8 +50,13 @@ def ingest_json_files(
     (e.g. over a folder read with ``json_files.landed_files``).  Returns the
     rows this run appended.
     """
-    quarantine_files(files, paths)
-    records = json_files.read_json_events(files).withColumnRenamed("file_name", "batch_file")
+    # Parse each file once: the classified files (with their parsed records)
+    # are staged, and both the quarantine and the records read the staged copy.
+    staging = f"{paths.root}/staging/json_files"
+    json_files.classify_files(files).write.mode("overwrite").parquet(staging)
+    classified = spark.read.parquet(staging)
+    json_files.corrupt_of_classified(classified).write.mode("append").parquet(f"{paths.quarantine}/files")
+    records = json_files.records_of_classified(classified).withColumnRenamed("file_name", "batch_file")
     return jobs.bronze_ingest(spark, records, paths, run, mark_on=mark_on)
 
 

@@ -89,8 +89,13 @@ def classify_files(files: DataFrame, content: str = "content") -> DataFrame:
 
 def corrupt_files(files: DataFrame, content: str = "content") -> DataFrame:
     """Files that cannot be loaded, with reason and their full, unchanged text."""
+    return corrupt_of_classified(classify_files(files, content), content)
+
+
+def corrupt_of_classified(classified: DataFrame, content: str = "content") -> DataFrame:
+    """The corrupt files of an already classified frame (see ``classify_files``)."""
     return (
-        classify_files(files, content)
+        classified
         .where(F.col("reason").isNotNull())
         .select(
             "file_name",
@@ -108,7 +113,12 @@ def read_json_events(files: DataFrame, content: str = "content") -> DataFrame:
     ``record_no`` counts from 0 in array order; absent fields and JSON nulls are
     NULL; fields outside the change record are ignored.
     """
-    valid = classify_files(files, content).where(F.col("reason").isNull())
+    return records_of_classified(classify_files(files, content))
+
+
+def records_of_classified(classified: DataFrame) -> DataFrame:
+    """The typed records of the valid files of an already classified frame."""
+    valid = classified.where(F.col("reason").isNull())
     exploded = valid.select(
         "file_name", "arrived_at", F.posexplode("records").alias("record_no", "record")
     )
