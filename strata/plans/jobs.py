@@ -109,9 +109,13 @@ def resume_ingest(
     never gathered into one row).  Repeating the run after success appends
     nothing.  Returns the rows this run appended.
     """
-    pending = feed.join(taken_up_files(spark, earlier_runs, paths), "batch_file", "left_anti")
-    records = to_bronze(pending, run)
-    layers.append_layer(records, paths.bronze)
+    if _run_log(spark, paths).where(F.col("run_id") == run.run_id).limit(1).count() > 0:
+        return layers.read_layer(spark, paths.bronze, schemas.BRONZE).where(F.col("run_id") == run.run_id)
+    bronze = layers.read_layer_or_empty(spark, paths.bronze, schemas.BRONZE)
+    if bronze.where(F.col("run_id") == run.run_id).limit(1).count() == 0:
+        # A restart of a run that stopped after its append does not append again.
+        pending = feed.join(taken_up_files(spark, earlier_runs, paths), "batch_file", "left_anti")
+        layers.append_layer(to_bronze(pending, run), paths.bronze)
     appended = layers.read_layer(spark, paths.bronze, schemas.BRONZE).where(F.col("run_id") == run.run_id)
     appended.select(F.lit(run.run_id).alias("run_id"), "batch_file").distinct().write.mode("append").parquet(
         f"{paths.run_log}_files"

@@ -133,3 +133,16 @@ def test_resume_takes_up_unprocessed_files_once(spark, paths):
     first = resume_ingest(spark, raw, runs, paths, RUN1)
     assert sorted(r["user_id"] for r in first.collect()) == ["b", "c"]
     assert resume_ingest(spark, raw, runs, paths, RUN2).count() == 0
+
+
+def test_registering_again_changes_nothing(spark, paths):
+    from strata.sources import catalog
+
+    jobs.bronze_ingest(spark, feed(spark, [change(user="a"), change(user="b", timestamp="2024-03-02T10:00:00Z")]), paths, RUN1)
+    jobs.silver_rebuild(spark, paths)
+    name = jobs.register_layer(spark, paths, jobs.SILVER_TABLE, paths.silver, schemas.SILVER_PARTITIONS)
+    before = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
+    catalog.register_partitioned_table(spark, jobs.DATABASE, jobs.SILVER_TABLE, paths.silver, schemas.SILVER_PARTITIONS)
+    after = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
+    assert before == after and len(after) == 2
+    assert spark.table(name).count() == 2
