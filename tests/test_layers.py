@@ -146,3 +146,16 @@ def test_registering_again_changes_nothing(spark, paths):
     after = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
     assert before == after and len(after) == 2
     assert spark.table(name).count() == 2
+
+
+def test_daily_rerun_same_day(spark, paths):
+    expected = spark.createDataFrame([], schemas.LAYER_SCHEMAS)
+    raw = feed(spark, [change(user="a"), change(user="b", event_type="purchase", amount=2.0)])
+    first = jobs.daily_run(spark, raw, expected, paths, RUN1).count()
+    bronze_rows = layers.read_layer(spark, paths.bronze).count()
+    second = jobs.daily_run(spark, raw, expected, paths, RUN1).count()
+    assert first == second == 2
+    assert layers.read_layer(spark, paths.bronze).count() == bronze_rows
+    assert jobs.read_gold(spark, paths).count() == 2
+    assert len(jobs.read_audit(spark, paths).collect()) == 2
+    assert spark.read.json(paths.quality).count() == 1
