@@ -29,9 +29,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return f"{shared_root(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD/DataFrame checkpoints at the shared root when not yet set."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/rdd")

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from strata.context import RunContext
 from strata.operators.cdc import change_history, current_state, deleted_keys, require_fields, state_as_of, state_changes
