@@ -159,3 +159,16 @@ def test_daily_rerun_same_day(spark, paths):
     assert jobs.read_gold(spark, paths).count() == 2
     assert len(jobs.read_audit(spark, paths).collect()) == 2
     assert spark.read.json(paths.quality).count() == 1
+
+
+def test_failed_gold_run_appends_failed_record(spark, paths):
+    jobs.bronze_ingest(spark, feed(spark, [change(user="a")]), paths, RUN1)
+    jobs.silver_rebuild(spark, paths)
+    gold_dir = paths.gold.replace("file:", "")
+    os.makedirs(os.path.dirname(gold_dir), exist_ok=True)
+    with open(gold_dir, "w") as fh:
+        fh.write("a file where the Gold folder should be")  # made up for the test: blocks the write
+    with pytest.raises(Exception):
+        jobs.gold_features(spark, paths, RUN1)
+    records = jobs.read_audit(spark, paths).collect()
+    assert [(r["status"], r["rows_out"]) for r in records] == [("FAILED", None)]
