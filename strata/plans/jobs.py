@@ -57,7 +57,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_ingest_event_time_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two incremental Bronze runs with the mark on event time, as the original job filters.
+    """Two incremental Bronze runs with the mark on event time instead of change time.
 
     Late updates and deletes of older events, rows exactly at the mark and rows
     with an unreadable event time are not taken up by the second run.
