@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, line_dedup, mixture, near_duplicates, quality
+from strata.llm import decontaminate, line_dedup, main_text, mixture, near_duplicates, nearest_vectors, quality, warc
 from strata.llm.common import in_fold
 from strata.sources.tables import table_path
+from strata.sources.workspace import new_workspace
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +70,29 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of near-duplicates, linked when 85 % of their three-word shingles agree."""
     found = near_duplicates.near_duplicates(_read(spark, data_dir, "documents"), words=3, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    return nearest_vectors.nearest(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is read back of WARC archives that hold every page."""
+    pages = _read(spark, data_dir, "pages")
+    path = new_workspace(spark, "archives")
+    warc.write_archives(pages, path)
+    kind = dict(pages.dtypes)["page_id"]
+    return warc.read_archives(spark, path, payloads=False).select(
+        F.col("page_id").cast(kind),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(kind),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without what surrounds it."""
+    texts = main_text.extract(_read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -67,9 +67,10 @@ def mix_sources(
     and come last.  Null is a source like any other.  Repeated rows count each on its own.
     """
     new = ["size", "source_size", "target", "taken", "positions"]
-    kept = [c for c in docs.columns if c.lower() not in new]
+    kept = {f"kept_{i}": c for i, c in enumerate(docs.columns) if c.lower() not in new}
     sized = docs.select(
-        F.struct(*kept).alias("doc"),
+        *[F.col(f"`{c}`").alias(k) for k, c in kept.items()],
+        F.col("doc_id"),
         F.col("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64("doc_id", "text", F.lit(seed)).alias("order"),
@@ -83,7 +84,7 @@ def mix_sources(
         F.col("o.source").alias("of"), F.col("slice").alias("part"), "before", "rank", "source_size", "target"
     )
 
-    within = Window.partitionBy("source", "slice").orderBy("order", "doc.doc_id", "size")
+    within = Window.partitionBy("source", "slice").orderBy("order", "doc_id", "size")
     start = F.col("before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.round("target").cast("long") - F.col("passes") * F.col("source_size")
@@ -118,6 +119,6 @@ def mix_sources(
                 ),
             ).otherwise(F.array().cast("array<double>")),
         )
-        .select("doc.*", *new)
-        .sort(F.get("positions", F.lit(0)).asc_nulls_last())
+        .orderBy(F.coalesce(F.get("positions", F.lit(0)), 2 + F.col("order") / 2.0**64))
+        .select(*[F.col(k).alias(c) for k, c in kept.items()], *new)
     )
