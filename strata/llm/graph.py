@@ -28,7 +28,7 @@ def components(links: DataFrame, name: str = "components") -> DataFrame:
     longest chain.  Neighbours are never gathered: a node with very many links costs no
     task more than its share.  Every pass is written to the shared folder.
     """
-    links = links.toDF("a", "b").where("a != b")
+    links = store(links.toDF("a", "b").where("a != b"), name)
     before = None
     while True:
         links = store(_to_smallest(_to_smallest(links, larger=True), larger=False), name)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, line_dedup, main_text, mixture, near_duplicates, nearest_vectors, quality, warc
+from strata.llm import decontaminate, line_dedup, main_text, mixture, near_duplicates, nearest_vectors, quality, repeats, warc
 from strata.llm.common import in_fold
 from strata.sources.tables import table_path
 from strata.sources.workspace import new_workspace
@@ -96,3 +96,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without what surrounds it."""
     texts = main_text.extract(_read(spark, data_dir, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what is left without strings of 100 bytes that occur earlier, as a digest."""
+    found = repeats.remove_repeats(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
