@@ -26,9 +26,10 @@ from strata.llm.common import pieces, raw_bytes, store
 
 LENGTH = 100
 GRAM = 32
-#: Surroundings that are merged in one task, about, and bytes in a shard.
+#: Surroundings in a task and in a merge, about (those of one anchor stay together), and bytes in a shard.
 GROUP_PLACES = 8_000
-SHARD_BYTES = 1 << 19
+MERGE_PLACES = 1_000
+SHARD_BYTES = 1 << 16
 #: Surroundings that share no string of about so many bytes less than ``LENGTH`` aren't merged.
 STEP = 9
 
@@ -78,7 +79,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, grams[at].view(np.int64), around.view(np.int64)
 
 
-def _transform(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _transform(text: np.ndarray) -> np.ndarray:
     """Suffixes of a shard in order.  0 ends a string; such ends are in order of their strings."""
     rank = text.astype(np.int64)
     ends = np.flatnonzero(text == 0)
@@ -107,42 +108,37 @@ def merged_classes(strings: list[bytes], length: int, shard_bytes: int = SHARD_B
             size = 0
         shards[-1].append(i)
         size += len(s)
-    before, owner, offset, ends = [], [], [], []
+    before, back, owner, offset, ends, begin = [], [], [], [], [], 0
     for members in shards:
         text = np.concatenate([np.r_[np.frombuffer(strings[i], np.uint8) + np.uint8(1), np.uint8(0)] for i in members])
         lengths = np.array([len(strings[i]) + 1 for i in members])
         starts = np.cumsum(lengths) - lengths
-        order = _transform(text, starts)
+        order = _transform(text)
         previous = text[order - 1]
         previous[np.isin(order, starts)] = 0
+        step = np.empty(len(text), np.int32)
+        step[np.argsort(previous, kind="stable")] = np.arange(begin, begin + len(text))
         before.append(previous)
+        back.append(step)
         owner.append(np.repeat(members, lengths)[order])
         offset.append((np.arange(len(text)) - np.repeat(starts, lengths))[order])
-        ends.append(len(members))
-    # all transforms in a row; source says which shard each place of the interleaving takes its next row from
-    sizes = np.array([len(b) for b in before])
-    numbers = np.arange(len(shards), dtype=np.uint8 if len(shards) < 256 else np.int32)
-    head = np.repeat(numbers, ends)  # the ends of strings come first
-    source = np.concatenate([head, np.repeat(numbers, sizes - ends)])
-    block = np.zeros(len(source), np.int32)  # of rows whose suffixes agree so far
-
-    def dealt(parts: list[np.ndarray]) -> np.ndarray:
-        """The shards' rows in the order of the interleaving."""
-        out = np.empty(len(source), parts[0].dtype)
-        for number, part in zip(numbers, parts):
-            out[source == number] = part
-        return out
-
+        ends.append(np.arange(begin, begin + len(members), dtype=np.int32))
+        begin += len(text)
+    # The rows of all transforms: the character before the suffix, and the row of the suffix that starts with it.
+    before, back, head = np.concatenate(before), np.concatenate(back), np.concatenate(ends)
+    # The interleaving of the rows.  The ends of strings come first in each shard, and so they do here.
+    rows = np.concatenate([head, np.delete(np.arange(begin, dtype=np.int32), head)])
+    block = np.zeros(begin, np.int32)  # equal for rows whose suffixes agree so far
     for _ in range(length):
-        previous = dealt(before)
-        order = np.argsort(previous, kind="stable")[len(head) :]  # those before which a string starts are its ends
-        source = np.concatenate([head, source[order]])
+        previous = before[rows]
+        order = np.argsort(previous, kind="stable")[len(head) :]  # no suffix starts before the start of a string
         character, old = previous[order], block[order]
-        new = np.ones(len(source), np.int32)  # the ends of strings agree with nothing
+        rows = np.concatenate([head, back[rows[order]]])
+        new = np.ones(begin, np.int32)  # the ends of strings agree with nothing
         new[len(head) + 1 :] = (character[1:] != character[:-1]) | (old[1:] != old[:-1])
         block = np.cumsum(new, dtype=np.int32)
     many = np.bincount(block)[block] > 1
-    return block[many], dealt(owner)[many], dealt(offset)[many]
+    return block[many], np.concatenate(owner)[rows[many]], np.concatenate(offset)[rows[many]]
 
 
 def _anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,11 +181,16 @@ def _may_repeat(strings: list[bytes], anchor: np.ndarray) -> np.ndarray:
     return keep
 
 
+def _merge_all(group: pd.DataFrame) -> pd.DataFrame:
+    group = group[_may_repeat(list(group["bytes"]), group["anchor"].to_numpy())].sort_values("gram")
+    changes = np.flatnonzero(np.diff(group["gram"].to_numpy())) + 1
+    cuts = [0, *(changes[np.diff(changes // MERGE_PLACES, prepend=0) > 0]), len(group)]
+    found = [_merge(group.iloc[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
+    return pd.concat(found) if found else pd.DataFrame({"doc_id": [], "version": [], "since": [], "upto": []})
+
+
 def _merge(group: pd.DataFrame) -> pd.DataFrame:
     """Stretches of the given places that occur earlier at another of them."""
-    group = group[_may_repeat(list(group["bytes"]), group["anchor"].to_numpy())]
-    if group.empty:
-        return pd.DataFrame({"doc_id": [], "version": [], "since": [], "upto": []})
     group = group.sort_values(["doc_id", "version", "low"], na_position="first").reset_index(drop=True)
     classes, string, offset = merged_classes(list(group["bytes"]), LENGTH)
     start = group["low"].to_numpy()[string] + offset
@@ -242,7 +243,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         texts.mapInArrow(_surroundings, f"{key}, low int, anchor int, gram bigint, bytes binary")
         .withColumn("group", F.pmod("gram", F.lit(groups)))
         .groupBy("group")
-        .applyInPandas(_merge, f"{key}, since int, upto int")
+        .applyInPandas(_merge_all, f"{key}, since int, upto int")
     )
     spans = copies.union(found).groupBy("doc_id", "version").agg(F.collect_list(F.struct("since", "upto")).alias("spans"))
 
