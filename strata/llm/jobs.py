@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, line_dedup, main_text, mixture, near_duplicates, nearest_vectors, quality, repeats, warc
+from strata.llm import (
+    decontaminate,
+    language_model,
+    line_dedup,
+    main_text,
+    mixture,
+    near_duplicates,
+    nearest_vectors,
+    quality,
+    repeats,
+    warc,
+)
 from strata.llm.common import in_fold
 from strata.sources.tables import table_path
 from strata.sources.workspace import new_workspace
@@ -102,3 +113,11 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: what is left without strings of 100 bytes that occur earlier, as a digest."""
     found = repeats.remove_repeats(_read(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is to a language model that learned from four fifths of the documents."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = in_fold("doc_id", 5, 1)
+    scored = language_model.score(docs, docs.where(~held_out), language_model.load_ranks())
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
