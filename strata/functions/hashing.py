@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, TimestampType
 
-from strata.functions.times import KEY_TIME_FORMAT, utc_text
+from strata.functions.times import utc_text
 
 SEPARATOR = "||"
 # Stand-in for NULL inside a payload fingerprint, so (a, NULL, b) and
@@ -59,4 +59,4 @@ def event_key(user_id: Column, event_type: Column, event_time: Column) -> Column
     NULL parts are skipped, so a record without a parsable time still gets a
     key; validation decides later whether such rows are kept.
     """
-    return sha256_hex([user_id, event_type, utc_text(event_time, KEY_TIME_FORMAT)])
+    return sha256_hex([user_id, event_type, utc_text(event_time)])

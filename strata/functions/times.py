@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 # Accepted time texts:
 #   YYYY-MM-DDTHH:MM:SS[.fraction] followed by 'Z' or a +HH:MM / -HH:MM offset
 #   YYYY-MM-DD HH:MM:SS[.fraction] with no zone, meaning UTC
-ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
-SPACE_SEPARATED_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
+SPACE_SEPARATED_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -67,12 +67,15 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, 7).cast("int"))
 
 
-def utc_text(ts: Column | str, fmt: str = KEY_TIME_FORMAT) -> Column:
-    """Format an instant as UTC wall-clock text, whatever the session zone."""
-    wall_clock = F.convert_timezone(
-        F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz")
-    )
-    return F.date_format(wall_clock, fmt)
+def utc_text(ts: Column | str) -> Column:
+    """An instant as UTC text in ``KEY_TIME_FORMAT``, whatever the session zone.
+
+    Goes by the microseconds since 1970: local times repeat or don't exist when clocks change.
+    """
+    seconds = (F.unix_micros(_col(ts)) / F.lit(MICROS_PER_SECOND).cast("decimal(18,0)")).cast("decimal(18,6)")
+    wall_clock = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    text = wall_clock.cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
 
 
 def days_between(as_of: dt.date | Column, ts: Column | str) -> Column:

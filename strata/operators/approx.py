@@ -19,9 +19,12 @@ HLL_LG_K = 14
 
 
 def approx_distinct_users_by_day(silver: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct users per event day, from mergeable HLL sketches."""
+    """Estimated distinct users per event day, from mergeable HLL sketches.
+
+    Sketches pass over empty text, so users are counted with a letter before them.
+    """
     return silver.groupBy("event_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("users_approx")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k)).cast("double").alias("users_approx")
     )
 
 

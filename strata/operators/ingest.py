@@ -168,9 +168,10 @@ def newer_than_mark(
 
 
 def high_water_mark(df: DataFrame, column: Column | str) -> dt.datetime | None:
-    """Greatest time already ingested, as one scalar; None for an empty layer."""
+    """Greatest time already ingested, as one scalar in UTC; None for an empty layer."""
     c = F.col(column) if isinstance(column, str) else column
-    return df.agg(F.max(c).alias("mark")).first()["mark"]
+    micros = df.agg(F.unix_micros(F.max(c)).alias("mark")).first()["mark"]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def not_already_ingested(

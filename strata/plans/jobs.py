@@ -157,7 +157,7 @@ def _built_silver(spark: SparkSession, data_dir: str, name: str) -> LayerPaths:
 def silver_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze from the whole feed, then Silver written partitioned by type and date."""
     paths = _built_silver(spark, data_dir, "silver_current_state")
-    return spark.table(f"{jobs.DATABASE}.{jobs.SILVER_TABLE}").select(*[f.name for f in schemas.SILVER.fields])
+    return jobs.read_silver(spark, paths)
 
 
 def events_by_type_and_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,9 @@ def silver_rebuild(spark: SparkSession, paths: LayerPaths, register: bool = True
 
 
 def read_silver(spark: SparkSession, paths: LayerPaths) -> DataFrame:
-    return layers.read_layer(spark, paths.silver, schemas.SILVER).select(
+    """Silver as written.  Partition folders don't tell empty event types from NULL, which Silver never has."""
+    silver = layers.read_layer(spark, paths.silver, schemas.SILVER)
+    return silver.withColumn("event_type", F.coalesce("event_type", F.lit(""))).select(
         *[f.name for f in schemas.SILVER.fields]
     )
 

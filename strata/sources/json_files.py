@@ -46,9 +46,11 @@ def _records(files: DataFrame, content: str) -> DataFrame:
     Adds ``records`` (array<variant>, NULL when the text is not one array of
     objects or one object).
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(content), F.lit("]")))
+    # The parser stops at the bracket that closes the first value.  With an element after the
+    # text, anything but one whole value gives another number of elements, or none.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(content), F.lit(',"end"]')))
     top = F.try_variant_get(wrapped, "$", "array<variant>")
-    root = F.when(F.size(top) == 1, F.get(top, 0))
+    root = F.when(F.size(top) == 2, F.get(top, 0))
     as_array = F.try_variant_get(root, "$", "array<variant>")
     records = F.when(json_type(root) == "object", F.array(root)).when(
         json_type(root) == "array", as_array

@@ -80,3 +80,21 @@ def test_amount_text_in_fingerprint(spark, amount, text):
 
     df = spark.createDataFrame([(amount,)], "a double")
     assert df.select(canonical_text(F.col("a"), DoubleType())).first()[0] == text
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_utc_text_in_any_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        texts = ["2024-11-03T05:30:00Z", "2024-11-03T06:30:00.120000Z", "2024-03-10T07:00:00Z", "1969-12-31T23:59:59.5Z", "2024-03-10T07:00:00Z\n"]
+        rows = spark.createDataFrame([(t,) for t in texts], "t string").select(utc_text(parse_utc_time("t")).alias("u"))
+        assert [r.u for r in rows.collect()] == [
+            "2024-11-03 05:30:00.000000",
+            "2024-11-03 06:30:00.120000",
+            "2024-03-10 07:00:00.000000",
+            "1969-12-31 23:59:59.500000",
+            None,
+        ]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

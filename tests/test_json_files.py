@@ -114,3 +114,9 @@ def test_landing_files_match_python_json(spark, data_root):
                 fields[k] += 1
                 nulls[k] += v is None
     assert profile == {k: (fields[k], nulls[k]) for k in fields}
+
+
+def test_text_after_the_value_makes_a_file_corrupt(spark):
+    texts = {'[{"user_id":"u1"}]]': "not_json", '{"user_id":"u1"}] junk': "not_json", '{"user_id":"u1"},{}': "not_json", ' [{"user_id":"u1"}] ': None, "": "not_json"}
+    files = spark.createDataFrame([(t, None, t) for t in texts], "file_name string, arrived_at timestamp, content string")
+    assert {r.file_name: r.reason for r in json_files.classify_files(files).collect()} == texts
