@@ -88,14 +88,21 @@ def fit(
     Without positive examples, or without unlabelled text, every score is the prior.
     """
     prior = min(max(prior, 0.01), 0.99)
-    everything = np.concatenate([positive, unlabelled]).astype(np.float64)
     if not len(positive) or not len(unlabelled):
-        width = everything.shape[1]
+        width = positive.shape[1]
         return Model(np.zeros(width), np.ones(width), np.zeros(width), float(np.log(prior / (1 - prior))), prior)
-    mean, scale = everything.mean(0), everything.std(0) + 1e-2
-    p, u = ((x - mean) / scale for x in (positive, unlabelled))
-    p, u = (np.c_[x, np.ones(len(x))] for x in (p, u))
-    w = np.zeros(p.shape[1])
+    mean = unlabelled.mean(0, dtype=np.float64).astype(np.float32)
+    scale = unlabelled.std(0, dtype=np.float32) + np.float32(1e-2)
+
+    def scaled(x):
+        """Scaled features and a one for the bias, in single precision to spare the driver's memory."""
+        out = np.ones((len(x), x.shape[1] + 1), np.float32)
+        np.subtract(x, mean, out=out[:, :-1])
+        out[:, :-1] /= scale
+        return out
+
+    p, u = scaled(positive), scaled(unlabelled)
+    w = np.zeros(p.shape[1], np.float32)
     w[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
@@ -104,11 +111,11 @@ def fit(
         as_good = p.T @ (good_p - 1) / len(p)  # gradient of the loss when called good
         negative = np.logaddexp(0, at_u).mean() - prior * np.logaddexp(0, at_p).mean()
         as_bad = u.T @ good_u / len(u) - prior * (p.T @ good_p) / len(p)
-        gradient = prior * as_good + as_bad if negative >= 0 else -as_bad
+        gradient = (prior * as_good + as_bad if negative >= 0 else -as_bad).astype(np.float32)
         gradient[:-1] += decay * w[:-1]
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
-        w -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+        w -= (rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)).astype(np.float32)
     return Model(mean, scale, w[:-1], float(w[-1]), prior)
 
 
