@@ -21,28 +21,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer files than cores.
-
-    Parsing and hashing raw records is CPU work done before the first shuffle.
-    A Parquet file with one row group is read by one task however it is split,
-    so a small input with few files would keep that work on a single core.
-    With at least as many files as cores (any large input) this is a no-op.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw change records as landed, one row per record."""
-    return spread_small_input(read_table(spark, data_dir, "change_feed", schemas.CHANGE_FEED))
+    return read_table(spark, data_dir, "change_feed", schemas.CHANGE_FEED)
+
+
+def offline_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change records of devices that were offline; columns as in the change feed."""
+    return read_table(spark, data_dir, "offline_changes", schemas.CHANGE_FEED)
 
 
 def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw landed JSON files, one row per file with its whole text."""
-    return spread_small_input(read_table(spark, data_dir, "landing_files", schemas.LANDING_FILES))
+    return read_table(spark, data_dir, "landing_files", schemas.LANDING_FILES)
 
 
 def ingest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
