@@ -3,8 +3,8 @@
 Vectors are projected to a few random directions, shifted, and put in the order of a
 Hilbert curve through that space, so near vectors tend to get near places.  One order
 misses neighbours that the curve separates; several with other directions and shifts
-rarely all do.  Each order is range-partitioned and cut into blocks, a query is compared
-with the blocks around its place, and what the orders find is merged and ranked.
+rarely all do.  Each order is range-partitioned and cut into blocks of its own, a query is
+compared with the blocks around its place, and what the orders find is merged and ranked.
 
 How far to look around a place is measured, not guessed: for a sample of queries the
 true neighbours are found by comparison with every vector, and the window is made wide
@@ -101,8 +101,8 @@ def _best(x: np.ndarray, y: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarr
     return of, at, (x[of] * y[at]).sum(1)
 
 
-def _places(distinct: DataFrame, curves: Curves, name: str) -> DataFrame:
-    """(curve, vector, at): the place of each distinct vector in each order, from 0."""
+def _places(distinct: DataFrame, count: int, curves: Curves, name: str) -> DataFrame:
+    """(curve, vector, at): the place of each of ``count`` distinct vectors in each order, from 0."""
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +129,8 @@ def _places(distinct: DataFrame, curves: Curves, name: str) -> DataFrame:
     sizes = rows.groupBy("slice").count()
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    return rows.join(offsets, "slice").select("curve", "vector", (F.col("offset") + F.col("row")).alias("at"))
+    at = F.col("offset") + F.col("row") - F.col("curve") * F.lit(count).cast("long")
+    return rows.join(offsets, "slice").select("curve", "vector", at.alias("at"))
 
 
 def _needed_window(distinct: DataFrame, queries: DataFrame, places: DataFrame, most: int, recall: float) -> int:
@@ -183,15 +184,17 @@ def nearest(vectors: DataFrame, is_query, most: int = 5, recall: float = RECALL,
     sample = [r.embedding for r in distinct.orderBy(F.xxhash64("vector")).limit(FIT_VECTORS).select("embedding").collect()]
     if not sample:
         return spark.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
-    places = _places(distinct, Curves(_unit(pd.Series(sample)), seed), "curves")
+    count = distinct.count()
+    places = _places(distinct, count, Curves(_unit(pd.Series(sample)), seed), "curves")
     half = _needed_window(distinct, queries, places, most, recall)
 
     placed = places.join(distinct.select("vector", "embedding"), "vector")
     blocks = placed.withColumn("block", F.floor(F.col("at") / BLOCK)).withColumn("asks", F.lit(False))
-    first, last = (F.floor((F.col("at") + d) / BLOCK) for d in (-half, half))
+    first = F.floor(F.greatest(F.col("at") - half, F.lit(0)) / BLOCK)
+    last = F.floor(F.least(F.col("at") + half, F.lit(count - 1)) / BLOCK)
     asked = placed.join(queries.select("vector"), "vector", "left_semi")
     asked = asked.withColumn("block", F.explode(F.sequence(first, last))).withColumn("asks", F.lit(True))
-    columns = ["block", "asks", "vector", "embedding"]
+    columns = ["curve", "block", "asks", "vector", "embedding"]
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         asks = group["asks"].to_numpy(bool)
@@ -201,9 +204,9 @@ def nearest(vectors: DataFrame, is_query, most: int = 5, recall: float = RECALL,
         of, at, near = _best(_unit(group["embedding"][asks]), _unit(group["embedding"][~asks]), most + 1)
         return pd.DataFrame({"q": vectors[asks][of], "v": vectors[~asks][at], "score": near})
 
-    found = (
-        blocks.select(columns).union(asked.select(columns)).groupBy("block").applyInPandas(search, "q bigint, v bigint, score double")
-    )
+    # a vector has one place on each curve, so it is in a block once
+    grouped = blocks.select(columns).union(asked.select(columns)).groupBy("curve", "block")
+    found = grouped.applyInPandas(search, "q bigint, v bigint, score double")
     found = found.groupBy("q", "v").agg(F.max("score").alias("score"))
     by_query = Window.partitionBy("q").orderBy(F.desc("score"), "v")
     found = found.withColumn("n", F.row_number().over(by_query)).where(F.col("n") <= most + 1)

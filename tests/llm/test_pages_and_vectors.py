@@ -93,6 +93,18 @@ def test_nearest_vectors(spark):
     assert nearest_vectors.nearest(vectors.where("false"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("count", [20, 500])
+def test_all_neighbours_in_small_tables(spark, count):
+    x = np.random.default_rng(count).normal(size=(count, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    rows = nearest_vectors.nearest(vectors, F.col("vec_id") % 10 == 0).collect()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T
+    np.fill_diagonal(near, -2)
+    expected = {(q, rank, v) for q in range(0, count, 10) for rank, v in enumerate(np.argsort(-near[q])[:5].tolist(), 1)}
+    assert {(r.query_id, r.rank, r.vec_id) for r in rows} == expected
+
+
 def test_gradient():
     random_ = np.random.default_rng(0)
     weights = {n: x.astype(np.float64) for n, x in language_model.start(np.ones((257, 257)), np.ones(257)).items()}
