@@ -1,7 +1,7 @@
 """Remove passages that repeat across documents, by windows of three lines.
 
-Overlapping windows of consecutive lines are hashed and counted over the whole
-corpus.  A window's first occurrence stays; the lines that later occurrences cover
+One or two lines are a window too if they have many words: some texts put a whole
+paragraph on a line.  Overlapping windows are hashed and counted over the whole corpus.  A window's first occurrence stays; the lines that later occurrences cover
 are removed.  Only column expressions are used.
 """
 
@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.common import free_name
+from strata.llm.common import WORD, free_name
 
 WINDOW_LINES = 3
+#: Fewer lines than that are a passage if they have more words than this.
+PASSAGE_WORDS = 50
 RUNS = "array<struct<since:int,upto:int>>"
 
 
@@ -23,18 +25,17 @@ def _full_lines(lines):
     )
 
 
-def _merged(starts, size: int):
-    """Runs of line numbers that windows of ``size`` lines at the sorted ``starts`` cover."""
+def _merged(windows):
+    """Runs of line numbers that the sorted windows (``since``, ``upto``) cover."""
 
-    def add(runs, start):
+    def add(runs, new):
         last = F.get(runs, F.size(runs) - 1)
-        new = F.struct(start.alias("since"), (start + size - 1).alias("upto"))
-        longer = F.struct(last.since.alias("since"), new.upto.alias("upto"))
-        return F.when(last.upto >= start - 1, F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))).otherwise(
+        longer = F.struct(last.since.alias("since"), F.greatest(last.upto, new.upto).alias("upto"))
+        return F.when(last.upto >= new.since - 1, F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))).otherwise(
             F.concat(runs, F.array(new))
         )
 
-    return F.aggregate(starts, F.array().cast(RUNS), add)
+    return F.aggregate(windows, F.array().cast(RUNS), add)
 
 
 def _text_without(runs):
@@ -49,7 +50,7 @@ def _text_without(runs):
 
 
 def _windows(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, version, at, a, b): a row per window; at is the number of its first line, from 0.
+    """(doc_id, version, since, upto, a, b): a row per window; lines are numbered from 0.
 
     Lines that are blank don't count.  a and b are two 64-bit hashes of the lines' hashes.
     """
@@ -58,23 +59,37 @@ def _windows(docs: DataFrame, size: int) -> DataFrame:
         "doc_id",
         F.xxhash64("text").alias("version"),
         F.transform(full, lambda line: F.xxhash64(F.trim(line))).alias("lines"),
-    ).where(F.size("lines") >= size)
-
-    def window(i):
-        parts = [F.get(F.col("lines"), i + k) for k in range(size)]
-        return F.struct(i.alias("at"), F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(size), *reversed(parts)).alias("b"))
+        F.transform(full, lambda line: F.regexp_count(line, F.lit(WORD))).alias("words"),
+    ).where(F.size("lines") > 0)
+
+    def window(i, count):
+        parts = [F.get(F.col("lines"), i + k) for k in range(count)]
+        made = F.struct(
+            i.alias("since"),
+            (i + count - 1).alias("upto"),
+            F.xxhash64(*parts).alias("a"),
+            F.xxhash64(F.lit(count), *reversed(parts)).alias("b"),
+        )
+        inside = i + count <= F.size("lines")
+        if count < size:
+            inside &= sum(F.get(F.col("words"), i + k) for k in range(count)) > PASSAGE_WORDS
+        return F.when(inside, made)
 
-    spans = F.transform(F.sequence(F.lit(0), F.size("lines") - size), window)
-    return hashed.select("doc_id", "version", F.explode(spans).alias("w")).select("doc_id", "version", "w.*")
+    at = F.sequence(F.lit(0), F.size("lines") - 1)
+    spans = F.flatten(F.transform(at, lambda i: F.array(*[window(i, count) for count in range(1, size + 1)])))
+    found = F.filter(spans, lambda w: w.isNotNull())
+    return hashed.select("doc_id", "version", F.explode(found).alias("w")).select("doc_id", "version", "w.*")
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """``docs`` without lines that repeat an earlier passage of ``size`` lines or more.
+    """``docs`` without lines that repeat an earlier passage.
+
+    A passage is ``size`` whole lines or more, or fewer with over ``PASSAGE_WORDS`` words in all.
 
     Earlier means a smaller doc_id, or the same document further up; null doc_ids come first.
     Lines are compared without surrounding spaces, and blank lines are passed over: they
     stay where they are.  Adds ``n_lines`` (not blank) and ``n_lines_removed``; columns of these
-    names are replaced.  Null texts stay null, and documents of fewer lines stay whole.
+    names are replaced.  Null texts stay null.
     Rows that repeat both doc_id and text count as one document and are treated alike.
     A document that loses all its lines stays, with the text that is left (often empty).
 
@@ -85,7 +100,7 @@ def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     new = ["n_lines", "n_lines_removed"]
     kept = [c for c in docs.columns if c.lower() not in new]
     windows = _windows(docs.select("doc_id", "text"), size)
-    place = F.struct("doc_id", "version", "at")
+    place = F.struct("doc_id", "version", "since")
     repeated = (
         windows.groupBy("a", "b")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
@@ -96,15 +111,15 @@ def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
         windows.join(repeated, ["a", "b"])
         .where(place != F.col("first"))
         .groupBy("doc_id", "version")
-        .agg(F.sort_array(F.collect_set("at")).alias("starts"))
-        .select(F.col("doc_id").alias("covered_id"), F.col("version").alias("covered_version"), "starts")
+        .agg(F.sort_array(F.collect_set(F.struct("since", "upto"))).alias("covered"))
+        .select(F.col("doc_id").alias("covered_id"), F.col("version").alias("covered_version"), "covered")
     )
     of, version, runs = (free_name([*docs.columns, *covered.columns], name) for name in ("of", "text_version", "runs"))
 
     keys = docs.withColumns({of: F.col("doc_id"), version: F.xxhash64("text")})
     return (
         keys.join(covered, F.expr(f"{of} <=> covered_id AND {version} = covered_version"), "left")
-        .withColumn(runs, F.coalesce(_merged(F.col("starts"), size), F.array().cast(RUNS)))
+        .withColumn(runs, F.coalesce(_merged(F.col("covered")), F.array().cast(RUNS)))
         .select(
             *[_text_without(F.col(runs)).alias(c) if c.lower() == "text" else F.col(c) for c in kept],
             F.coalesce(F.size(_full_lines(F.split("text", "\n"))), F.lit(0)).alias("n_lines"),

@@ -91,6 +91,14 @@ def test_repeated_lines(docs, rows):
         assert row.runs in ("x", None)
 
 
+def test_repeated_long_lines(spark):
+    long, first, second = prose(1, 60, 60), prose(2, 30, 30), prose(3, 30, 30)
+    texts = [f"a\n{long}\nb", f"c\n{long}", long, f"{first}\n{second}\nd", f"e\n{first}\n\n{second}", f"{first}\nf"]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    left = {r.doc_id: (r.text, r.n_lines_removed) for r in rows}
+    assert left == {0: (texts[0], 0), 1: ("c", 1), 2: ("", 1), 3: (texts[3], 0), 4: ("e\n", 2), 5: (texts[5], 0)}
+
+
 @pytest.mark.parametrize("words,percent", [(3, 85), (5, 80)])
 def test_near_duplicates(docs, rows, words, percent):
     sets = {}
