@@ -10,6 +10,9 @@ are sorted and transformed on their own.  The transforms are then merged without
 all suffixes again: starting with the shards one after the other, each pass deals the
 interleaving out by the characters before the suffixes, after which it is right for one
 character more.  Where neighbours still agree after ``LENGTH`` passes lies a repeated string.
+
+An anchor in very many different surroundings, such as a common short line, would be too much
+for one task.  The strings around it are hashed and counted by Spark instead.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from strata.llm.common import pieces, raw_bytes, store
 
 LENGTH = 100
 GRAM = 32
-#: Surroundings in a task and in a merge, about (those of one anchor stay together), and bytes in a shard.
+#: Surroundings in a task and in a merge, about, and bytes in a shard.  Those of one anchor stay together;
+#: anchors with more than a task's aren't merged.
 GROUP_PLACES = 8_000
 MERGE_PLACES = 1_000
 SHARD_BYTES = 1 << 16
@@ -166,6 +170,24 @@ def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*out), kinds)], names)
 
 
+def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per string of ``LENGTH`` bytes that holds one of the places, with its start and a hash."""
+    for batch in pieces(batches, "text"):
+        for row, (text, places) in enumerate(zip(raw_bytes(batch.column("text")), batch.column("places").to_pylist())):
+            grams = _grams(text)
+            spans = [np.arange(max(0, p["at"] - _BEFORE), min(p["at"], len(text) - LENGTH) + 1) for p in places]
+            start = np.concatenate(spans)
+            string = np.zeros(len(start), np.uint64)
+            for offset in (*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM):
+                string = _spread(string + grams[start + offset])
+            of = pa.array(np.full(len(start), row))
+            gram = np.repeat(np.array([p["gram"] for p in places], np.int64), [len(x) for x in spans])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(of), batch.column("version").take(of), pa.array(start.astype(np.int32)), pa.array(gram), pa.array(string.view(np.int64))],
+                ["doc_id", "version", "since", "gram", "string"],
+            )
+
+
 def _may_repeat(strings: list[bytes], anchor: np.ndarray) -> np.ndarray:
     """Which surroundings share more than ``LENGTH`` - ``STEP`` bytes around the anchor with others.
 
@@ -236,15 +258,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies = judged.where("NOT first").select("doc_id", "version", low.alias("since"), (F.col("at") + LENGTH).alias("upto"))
     unclear = judged.where("first")
     groups = -(-unclear.count() // GROUP_PLACES) or 1
-    places = unclear.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "gram")).alias("places"))
-    texts = keyed.join(places.toDF("of", "of_version", "places"), F.expr("doc_id <=> of AND version = of_version"))
-    texts = texts.select("doc_id", "version", "text", "places")
+    common = store(unclear.groupBy("gram").count().where(F.col("count") > GROUP_PLACES).select("gram"), "common-anchors")
+
+    def texts_at(anchors: DataFrame) -> DataFrame:
+        places = anchors.groupBy("doc_id", "version").agg(F.collect_list(F.struct("at", "gram")).alias("places"))
+        texts = keyed.join(places.toDF("of", "of_version", "places"), F.expr("doc_id <=> of AND version = of_version"))
+        return texts.select("doc_id", "version", "text", "places")
+
     found = (
-        texts.mapInArrow(_surroundings, f"{key}, low int, anchor int, gram bigint, bytes binary")
+        texts_at(unclear.join(common, "gram", "left_anti"))
+        .mapInArrow(_surroundings, f"{key}, low int, anchor int, gram bigint, bytes binary")
         .withColumn("group", F.pmod("gram", F.lit(groups)))
         .groupBy("group")
         .applyInPandas(_merge_all, f"{key}, since int, upto int")
     )
+    if not common.isEmpty():
+        strings = texts_at(unclear.join(common, "gram", "left_semi")).mapInArrow(_strings, f"{key}, since int, gram bigint, string bigint")
+        strings = store(strings, "strings")
+        start = F.struct("doc_id", "version", "since")
+        repeated = strings.groupBy("gram", "string").agg(F.min(start).alias("first"), F.max(start).alias("last")).where("first != last")
+        later = strings.join(repeated, ["gram", "string"]).where(start != F.col("first"))
+        found = found.union(later.select("doc_id", "version", "since", (F.col("since") + LENGTH).alias("upto")))
     spans = copies.union(found).groupBy("doc_id", "version").agg(F.collect_list(F.struct("since", "upto")).alias("spans"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -146,6 +146,23 @@ def test_repeated_strings(docs, rows):
         assert (bytes(row.kept), row.n_bytes, row.n_removed, row.n_spans) == expected[row.doc_id]
 
 
+def test_common_anchors_are_not_gathered(spark, monkeypatch):
+    line = prose(70, 12, 12)
+    texts = [f"{prose(100 + i, 20)}\n{line}\n{prose(200 + i % 15, 20)}" for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    expected = sorted(repeats.remove_repeats(docs).collect())
+    assert sum(r.n_removed for r in expected) > 0
+    merge = repeats._merge_all
+
+    def watched(group):
+        assert group["gram"].value_counts().max() <= 5
+        return merge(group)
+
+    monkeypatch.setattr(repeats, "GROUP_PLACES", 5)
+    monkeypatch.setattr(repeats, "_merge_all", watched)
+    assert sorted(repeats.remove_repeats(docs).collect()) == expected
+
+
 def test_merged_transforms_find_all_repeated_strings():
     pick = random.Random(5)
     for _ in range(200):
