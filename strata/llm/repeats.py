@@ -216,7 +216,7 @@ def _merge(group: pd.DataFrame) -> pd.DataFrame:
     group = group.sort_values(["doc_id", "version", "low"], na_position="first").reset_index(drop=True)
     classes, string, offset = merged_classes(list(group["bytes"]), LENGTH)
     start = group["low"].to_numpy()[string] + offset
-    document = (group["doc_id"].ne(group["doc_id"].shift()) | group["version"].ne(group["version"].shift())).cumsum().to_numpy()[string]
+    document = group.groupby(["doc_id", "version"], dropna=False, sort=False).ngroup().to_numpy()[string]
     by = np.lexsort((start, document, classes))
     classes, string, document, start = classes[by], string[by], document[by], start[by]
     opens = np.r_[True, np.diff(classes) != 0][: len(classes)]

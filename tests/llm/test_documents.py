@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,6 +147,14 @@ def test_repeated_strings(docs, rows):
         assert (bytes(row.kept), row.n_bytes, row.n_removed, row.n_spans) == expected[row.doc_id]
 
 
+def test_surroundings_without_doc_id_are_one_document():
+    text = prose(80, 60, 60).encode()
+    rows = [(None, 1, 0, text[:150]), (None, 1, 20, text[20:170]), (7.0, 2, 0, text[:170])]
+    group = pd.DataFrame(rows, columns=["doc_id", "version", "low", "bytes"])
+    found = repeats._merge(group)
+    assert found[["doc_id", "since", "upto"]].values.tolist() == [[7.0, 0, 170]]
+
+
 def test_common_anchors_are_not_gathered(spark, monkeypatch):
     line = prose(70, 12, 12)
     texts = [f"{prose(100 + i, 20)}\n{line}\n{prose(200 + i % 15, 20)}" for i in range(30)]
