@@ -106,7 +106,13 @@ def shared(a: list[str], b: list[str]) -> set[int]:
     common = set(a) & set(b)
     here = [i for i, x in enumerate(a) if x in common]
     there = [x for x in b if x in common]
-    found: set[int] = set()
+    # equal beginnings and ends are always in a longest one, and needn't lie in the same stretch
+    same = next((k for k, (i, y) in enumerate(zip(here, there)) if a[i] != y), min(len(here), len(there)))
+    found = set(here[:same])
+    here, there = here[same:], there[same:]
+    same = next((k for k, (i, y) in enumerate(zip(reversed(here), reversed(there))) if a[i] != y), min(len(here), len(there)))
+    found.update(here[len(here) - same :])
+    here, there = here[: len(here) - same], there[: len(there) - same]
     for start in range(0, max(len(here), len(there)), STRETCH):
         rows, columns = here[start : start + STRETCH], there[start : start + STRETCH]
         where: dict[str, int] = {}

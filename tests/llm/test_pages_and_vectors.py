@@ -54,6 +54,11 @@ def test_common_subsequence():
         assert len(found) == table[-1, -1] and all(a[i] in rest for i in found)
 
 
+def test_common_end_after_many_repeated_lines():
+    a, b = (["row"] * count + ["footer"] for count in (main_text.STRETCH - 1, main_text.STRETCH + 5))
+    assert len(a) - 1 in main_text.shared(a, b)
+
+
 def test_page_texts(spark):
     marked = '<title>t</title><nav><a>Home</a></nav><div class="ad">Buy</div><article><h1>Head</h1><p>A &amp;\n <b>b</b><p>c</article><div id=comments>me too</div><footer>f</footer>'
     plain = "<div>Site name</div><p>Story %s.</p><div>All rights reserved</div>"
