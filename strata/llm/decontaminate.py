@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.llm.common import free_name, pieces, raw_bytes
+from strata.llm.common import free_name, pieces, raw_bytes, store
 
 WINDOW_WORDS = 10
 #: Benchmark items are looked up in blocks of about this many words, each in a pass over
@@ -251,6 +251,8 @@ def find_matches(
     out = StructType([*docs.schema.fields]).add(result, schema["r"].dataType)
     found = docs
     for block in blocks(benchmark, window):
+        if found is not docs:
+            found = store(found, "matches")  # so that no task holds the block before as well
         found = found.mapInArrow(_search(block, "text", result, kind), out)
     return found if found is not docs else docs.mapInArrow(_search(None, "text", result, kind), out)
 

@@ -72,6 +72,16 @@ def test_longest_matches_and_blocks(spark, docs, rows):
     assert nothing.where("contamination.n_hit > 0").count() == 0 and nothing.count() == docs.count()
 
 
+def test_one_block_in_a_plan(spark, docs, rows, monkeypatch):
+    quotes = [" ".join(rows[8][1].split()[a : a + 12]) for a in (5, 40)]
+    benchmark = spark.createDataFrame(list(enumerate(quotes)), "item_id int, text string")
+    parts = list(decontaminate.blocks(benchmark, most=1))
+    monkeypatch.setattr(decontaminate, "blocks", lambda *_: iter(parts))
+    found = decontaminate.find_matches(docs.where("doc_id = 8"), benchmark)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert {m.item_id for m in found.first().contamination.matches} == {"0", "1"}
+
+
 def test_repeated_lines(docs, rows):
     seen, expected = {}, {}
     for key, text in sorted({(r[0], r[1]) for r in rows}, key=lambda r: (r[0] is not None, r[0] or 0)):
