@@ -38,13 +38,13 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that ``column`` holds about ``PIECE_BYTES`` in each (one row at least)."""
+def pieces(batches: Iterable[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that ``column`` holds about ``most`` bytes in each (one row at least)."""
     for batch in batches:
         start = size = 0
         lengths = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
         for row, length in enumerate(lengths):
-            if row > start and size + length > PIECE_BYTES:
+            if row > start and size + length > most:
                 yield batch.slice(start, row - start)
                 start, size = row, 0
             size += length

@@ -5,12 +5,15 @@ Every function takes ``(spark, data_dir)``, reads whole tables and returns a Dat
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
     decontaminate,
     language_model,
+    licenses,
     line_dedup,
     main_text,
     mixture,
@@ -18,8 +21,10 @@ from strata.llm import (
     nearest_vectors,
     quality,
     repeats,
+    token_alignment,
     warc,
 )
+from strata.llm import periodic_runs as periodic
 from strata.llm.common import in_fold
 from strata.sources.tables import table_path
 from strata.sources.workspace import new_workspace
@@ -121,3 +126,63 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold("doc_id", 5, 1)
     scored = language_model.score(docs, docs.where(~held_out), language_model.load_ranks())
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Per document: how many stretches repeat one passage, the strongest of them, and digests of all and of what stays."""
+    found = periodic.find_runs(docs.select("doc_id", "text"), "found")
+    listed = F.transform("found.runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    best = F.col("found.strongest")
+    return found.select(
+        "doc_id",
+        F.size("found.runs").cast("long").alias("n_runs"),
+        best.start.alias("start"),
+        best.length.alias("length"),
+        best.period.alias("period"),
+        F.expr("1000 * found.strongest.length div found.strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: places of phrases that name a licence, and the licences of all notices found."""
+    found = licenses.find_notices(_read(spark, data_dir, "documents").select("doc_id", "text"), result="found")
+    named = F.filter("found.matches", lambda m: m.verbatim)
+
+    def labels(matches) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m.label))), ",")
+
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda m: m.first_word)).alias("first_word"),
+        F.array_max(F.transform(named, lambda m: m.first_word)).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("found.matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found.matches", lambda m: m.containment)), F.lit(0.0)).alias("score"),
+        F.col("found.matches").alias("places"),
+    )
+
+
+#: Files in the folder of tokenizers: a byte-level BPE and a sentence-piece model.
+BYTE_BPE, PIECE_MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: how the tokens of two tokenizers correspond, and how usual these links are in the corpus.
+
+    ``tokenizers`` is the folder of their files; it defaults to the setting TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    ranks, model = (os.path.join(folder, name) for name in (BYTE_BPE, PIECE_MODEL))
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align(docs, ranks, model, "found").select(
+        "doc_id",
+        *(f"found.{n}" for n in ("n_a", "n_b", "n_groups", "n_links", "pairs", "copies")),
+        F.when(F.col("found.n_a") > 0, F.sha2("found.groups", 256)).otherwise("").alias("groups_sha256"),
+    )
+    return token_alignment.count_links(aligned, token_alignment.piece_count(model)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
