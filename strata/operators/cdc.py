@@ -47,8 +47,8 @@ def require_fields(df: DataFrame, columns: Sequence[str] = REQUIRED_FIELDS) -> D
     return df.where(cond) if cond is not None else df
 
 
-def _winner_key() -> Column:
-    # Among exact copies of the winning version, keep the earliest ingestion.
+def version_order() -> Column:
+    """What the winning version has most of; of its exact copies, the earliest ingested wins."""
     return F.struct(
         version_key(),
         (-F.unix_micros(F.col("ingestion_ts"))).alias("first_ingested"),
@@ -65,7 +65,7 @@ def resolve_latest(
     with ``count_versions`` also ``versions``, the number of rows of the key.
     """
     cols = list(dict.fromkeys([*_VERSION_COLUMNS, *extra_columns]))
-    aggs = [F.max_by(F.struct(*cols), _winner_key()).alias("v")]
+    aggs = [F.max_by(F.struct(*cols), version_order()).alias("v")]
     if count_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
     resolved = bronze.groupBy("pk").agg(*aggs)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.changes import is_delete
-from strata.operators.cdc import _winner_key, require_fields
+from strata.operators.cdc import version_order, require_fields
 
 
 def ordered_runs(runs: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def replay_sizes(feed_bronze: DataFrame, runs: DataFrame) -> DataFrame:
 
     valid = require_fields(tagged)
     per_cut = valid.groupBy("pk", "k0").agg(
-        F.max_by(F.struct("user_id", "op"), _winner_key()).alias("v"), F.max(_winner_key()).alias("key")
+        F.max_by(F.struct("user_id", "op"), version_order()).alias("v"), F.max(version_order()).alias("key")
     )
     upto = Window.partitionBy("pk").orderBy("k0").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     order = Window.partitionBy("pk").orderBy("k0")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.changes import is_delete
-from strata.operators.cdc import _VERSION_COLUMNS, _winner_key, require_fields, with_event_time
+from strata.operators.cdc import _VERSION_COLUMNS, version_order, require_fields, with_event_time
 from strata.schemas import SILVER
 
 
@@ -36,8 +36,8 @@ def live_state_by_cut(bronze_tagged: DataFrame, n_cuts: int, k0: str = "_k0") ->
     """
     valid = require_fields(bronze_tagged).where(F.col(k0) <= n_cuts)
     per_cut = valid.groupBy("pk", k0).agg(
-        F.max_by(F.struct(*_VERSION_COLUMNS), _winner_key()).alias("v"),
-        F.max(_winner_key()).alias("key"),
+        F.max_by(F.struct(*_VERSION_COLUMNS), version_order()).alias("v"),
+        F.max(version_order()).alias("key"),
     )
     upto = Window.partitionBy("pk").orderBy(k0).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nxt = Window.partitionBy("pk").orderBy(k0)

@@ -1,8 +1,8 @@
 """Incremental and many-cut-off jobs equal full rebuilds on small change histories."""
 
 import datetime as dt
-import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata import schemas
@@ -13,7 +13,7 @@ from strata.operators.ingest import to_bronze
 from strata.operators.replay import replay_sizes
 from strata.plans.history import snapshot_gold
 from strata.plans.layers import LayerPaths
-from strata.plans.merge import MergeTarget, merge_database_name, merge_feed_by_file
+from strata.plans.merge import MergeTarget, merge_batch, merge_feed_by_file, withdraw_run
 from strata.sources.workspace import new_workspace
 from tests.helpers import change, feed
 
@@ -77,16 +77,60 @@ def test_replay_equals_per_run_rebuilds(spark):
         assert got[run_id]["live_users"] == silver.select("user_id").distinct().count()
 
 
-def test_merge_with_stop_equals_rebuild_and_drops_emptied_partitions(spark):
+def test_merge_with_stop_equals_rebuild_and_drops_emptied_partitions(spark, monkeypatch):
     raw = history(spark)
     paths = LayerPaths(new_workspace(spark, "test-merge"))
-    target = MergeTarget(spark, paths, merge_database_name(paths)).ensure()
-    assert merge_feed_by_file(target, raw, stop_after=1) == 1  # a stop after the first file
-    assert merge_feed_by_file(target, raw) == 2  # the restart finishes the rest
-    assert merge_feed_by_file(target, raw) == 0
+    assert merge_feed_by_file(MergeTarget(spark, paths), raw, stop_after=1) == 1
+    stopped = MergeTarget(spark, paths)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(stopped.state.layer, "_commit", stop)
+    with pytest.raises(KeyboardInterrupt):
+        merge_feed_by_file(stopped, raw)  # the second file is in Bronze, but not in Silver
+    target = MergeTarget(spark, paths)
+    assert merge_feed_by_file(target, raw) == 2 and merge_feed_by_file(target, raw) == 0
     expected = current_state(to_bronze(raw, RUN))
+    assert target.bronze.read().count() == raw.count()
     assert rows_of(target.silver(), SILVER_COLS) == rows_of(expected, SILVER_COLS)
     # b's purchase partition lost its only row in the last file
-    table_dir = spark.sql(f"DESCRIBE TABLE EXTENDED {target.table}").where("col_name = 'Location'").first()[1]
-    purchase_dir = os.path.join(table_dir.replace("file:", ""), "event_type=purchase")
-    assert not os.path.exists(purchase_dir) or os.listdir(purchase_dir) == []
+    assert "purchase" not in {event_type for live, event_type, _ in (s.values for s in target.state.layer.stored()) if live}
+
+
+def test_empty_event_type_can_be_merged_and_deleted(spark):
+    target = MergeTarget(spark, LayerPaths(new_workspace(spark, "test-merge")))
+    merge_batch(target, feed(spark, [change(event_type=""), change(user="u2", event_type="", timestamp=None)]), RUN, "a")
+    assert {(r.event_type, r.event_date) for r in target.silver().collect()} == {("", dt.date(2024, 3, 1)), ("", None)}
+    merge_batch(target, feed(spark, [change(event_type="", op="D", updated_at="2024-03-02T00:00:00Z")]), RUN, "b")
+    merge_batch(target, feed(spark, [change(event_type="", op="U", updated_at="2024-03-01T12:00:00Z")]), RUN, "c")
+    assert [r.user_id for r in target.silver().collect()] == ["u2"]
+
+
+def test_withdrawn_run_leaves_what_others_brought(spark):
+    raw = history(spark)
+    target = MergeTarget(spark, LayerPaths(new_workspace(spark, "test-merge")))
+    parts = {name: raw.where(F.col("batch_file") == f"raw/{name}.json") for name in "abc"}
+    runs = {name: RunContext(name, RUN.run_ts) for name in "abc"}
+    for name in "abc":
+        merge_batch(target, parts[name], runs[name], name)
+    before = rows_of(target.silver(), SILVER_COLS)
+    for _ in range(2):
+        withdraw_run(target, "b", "b")
+        expected = current_state(to_bronze(parts["a"].union(parts["c"]), RUN))
+        assert rows_of(target.silver(), SILVER_COLS) == rows_of(expected, SILVER_COLS) != before
+        assert {r.run_id for r in target.bronze.read().collect()} == {"a", "c"}
+    merge_batch(target, parts["b"], runs["b"], "b")
+    assert rows_of(target.silver(), SILVER_COLS) == before
+    withdraw_run(target, "b", "b")
+    assert rows_of(target.silver(), SILVER_COLS) == rows_of(expected, SILVER_COLS)
+
+
+def test_changes_that_move_a_key_leave_no_old_row(spark):
+    target = MergeTarget(spark, LayerPaths(new_workspace(spark, "test-merge")))
+    merge_batch(target, feed(spark, [change(), change(user="u2")]), RUN, "a")
+    moved = target.silver().where("user_id = 'u1'").withColumns(
+        {"event_type": F.lit("view"), "event_date": F.lit(dt.date(2024, 3, 9)), "op": F.lit("U"), "updated_at": F.lit(dt.datetime(2024, 3, 9))}
+    )
+    target.state.merge(moved, "moved", keys_move=True)
+    assert sorted((r.user_id, r.event_type) for r in target.silver().collect()) == [("u1", "view"), ("u2", "click")]
