@@ -185,7 +185,7 @@ def gold_features(
     seen = Observation("silver_in")
     written = Observation("gold_out")
     observed = silver.observe(
-        seen, F.count(F.lit(1)).alias("rows"), F.max("event_timestamp").alias("max_ts")
+        seen, F.count(F.lit(1)).alias("rows"), F.unix_micros(F.max("event_timestamp")).alias("max_ts")
     )
     gold = user_features(observed, run.as_of).observe(written, F.count(F.lit(1)).alias("rows"))
     try:

@@ -44,6 +44,16 @@ def read_layer_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
         raise
 
 
+def read_json_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read_layer_or_empty``, for layers kept as JSON Lines."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if is_missing_path(error):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def append_layer(df: DataFrame, path: str) -> None:
     """Append compressed Parquet; history is never rewritten."""
     df.write.mode("append").parquet(path)

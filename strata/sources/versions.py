@@ -17,6 +17,7 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -47,6 +48,11 @@ class Stored:
 Wanted = Callable[[tuple], bool]
 
 
+def _below_data(folder: str) -> str:
+    """A data folder's name within its layer; the start of a path can be written in several ways."""
+    return folder.rsplit("/data/", 1)[1]
+
+
 class VersionedLayer:
     """A folder of Parquet data with a log of its versions, numbered from 1."""
 
@@ -198,10 +204,10 @@ class VersionedLayer:
 
         Only the folders that hold such rows are written again, or dropped if they hold nothing else.
         """
-        live = {s.folder: s for s in self.stored()}
+        live = {_below_data(s.folder): s for s in self.stored()}
         folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
         hits = {r.folder: r.n for r in self.read().where(condition).groupBy(folder.alias("folder")).agg(F.count(F.lit(1)).alias("n")).collect()}
-        hits = {s: hits[name] for path, s in live.items() for name in hits if name.endswith(path.split(":", 1)[-1])}
+        hits = {live[_below_data(name)]: n for name, n in hits.items()}
         if not hits:
             return 0
         mixed = [s.folder for s, n in hits.items() if n < s.rows]
@@ -240,13 +246,18 @@ class VersionedLayer:
         return len(crowded)
 
     def give_up_history(self) -> int:
-        """Empty all folders that the current version doesn't use; returns how many.
+        """Empty all folders with rows that the current version doesn't use; returns how many.
 
-        Versions that need them can't be read in full any more.
+        These are the data of earlier versions, which can't be read in full any more, and of writes that
+        were stopped.
         """
-        live = {s.folder for s in self.stored()}
-        old = [r.folder for r in self.log().select("folder").where("folder IS NOT NULL").distinct().collect() if r.folder not in live]
+        if not self.version:
+            return 0
+        found = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(f"{self.path}/data")
+        folders = found.select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct().collect()
+        live = {_below_data(s.folder) for s in self.stored()}
+        old = [r.folder for r in folders if _below_data(r.folder) not in live]
         nothing = self.spark.createDataFrame([], self.schema)
-        for folder in old:
-            nothing.write.mode("overwrite").parquet(folder)
+        with ThreadPoolExecutor(16) as pool:  # many small writes
+            list(pool.map(nothing.write.mode("overwrite").parquet, old))
         return len(old)
