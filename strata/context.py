@@ -42,6 +42,12 @@ class RunContext:
         day = dt.date.fromisoformat(as_of) if as_of else None
         return cls(run_id=run_id, run_ts=ts, as_of=day)
 
+    @classmethod
+    def started(cls, iso_time: str, as_of: str | None = None) -> "RunContext":
+        """A run named after its time, such as ``'20240515_060000'``."""
+        named = cls.at("", iso_time, as_of)
+        return cls(f"{named.run_ts:%Y%m%d_%H%M%S}", named.run_ts, named.as_of)
+
     @property
     def run_ts_text(self) -> str:
         """Run time as ISO-8601 text with a ``Z`` suffix."""

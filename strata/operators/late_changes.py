@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.changes import is_delete
-from strata.operators.cdc import current_state, require_fields
+from strata.operators.cdc import require_fields
 
 
-def late_delete_holds(bronze: DataFrame) -> DataFrame:
+def late_delete_holds(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Deletes after which an older update of the same key landed, and whether they held.
 
     ``bronze`` carries ``arrived_at``.  A delete is one change time of a key, landed when its
-    first copy did.  It holds if the key's current state is gone or newer than the delete.
+    first copy did.  It holds if ``silver``, merged from the same changes as they landed, has no row of
+    the key or one newer than the delete.
     Updates that share a change time and a landing time are counted before the join.
     """
     changes = require_fields(bronze).where(F.col("updated_at").isNotNull())
@@ -29,7 +30,7 @@ def late_delete_holds(bronze: DataFrame) -> DataFrame:
         .groupBy("pk", "deleted_at", "user_id", "event_type", "delete_landed_at")
         .agg(F.sum("n").alias("late_updates"), F.max("arrived_at").alias("last_update_landed_at"))
     )
-    state = current_state(bronze).select("pk", F.struct("updated_at").alias("kept"))
+    state = silver.select("pk", F.struct("updated_at").alias("kept"))
     held = F.col("kept").isNull() | F.coalesce(F.col("kept.updated_at") > F.col("deleted_at"), F.lit(False))
     return late.join(state, "pk", "left").select(
         "pk", "deleted_at", "user_id", "event_type", "delete_landed_at", "late_updates", "last_update_landed_at", held.alias("held")

@@ -21,6 +21,7 @@ from strata.plans import common
 from strata.plans import layers as jobs
 from strata.plans.layers import LayerPaths
 from strata.sources import layers, tables
+from strata.sources.versions import VersionedLayer
 from strata.sources.workspace import new_workspace
 
 UTC = dt.timezone.utc
@@ -76,26 +77,10 @@ def bronze_ingest_rerun_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended
 
 
-RUN_FILES = "run_id string, batch_file string"
-
-
-def _run_log(spark: SparkSession, paths: LayerPaths) -> DataFrame:
-    return layers.read_layer_or_empty(spark, paths.run_log, schemas.INGEST_RUNS)
-
-
-def _run_files(spark: SparkSession, paths: LayerPaths) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return layers.read_layer_or_empty(spark, f"{paths.run_log}_files", _parse_datatype_string(RUN_FILES))
-
-
-def taken_up_files(spark: SparkSession, earlier_runs: DataFrame, paths: LayerPaths) -> DataFrame:
-    """Files taken up by successful Bronze runs: listed in the given run log or in our own."""
+def taken_up_files(earlier_runs: DataFrame) -> DataFrame:
+    """Files that the successful Bronze runs of a run log took up."""
     ok = (F.col("job_name") == "bronze_ingest") & (F.col("status") == "SUCCESS")
-    listed = earlier_runs.where(ok).select(F.explode("files").alias("batch_file"))
-    own_ok = _run_log(spark, paths).where(ok).select("run_id")
-    own = _run_files(spark, paths).join(own_ok, "run_id", "left_semi").select("batch_file")
-    return listed.unionByName(own).distinct()
+    return earlier_runs.where(ok).select(F.explode("files").alias("batch_file")).distinct()
 
 
 def resume_ingest(
@@ -103,39 +88,32 @@ def resume_ingest(
 ) -> DataFrame:
     """Take up exactly the landed files that no successful earlier run took up.
 
-    Files listed only by failed or unfinished runs are taken up again.  The run
-    is recorded in the run log with its status, and its files one row each in
-    the run-files table (a run may take up any number of files, so they are
-    never gathered into one row).  Repeating the run after success appends
-    nothing.  Returns the rows this run appended.
+    Files listed only by failed or unfinished runs are taken up again, unless they are in Bronze: a run's
+    rows appear there all at once.  The run is then recorded in the run log, with its files.  Repeating
+    it, or starting it again after a stop, appends nothing twice.  Returns the rows this run appended.
     """
-    if _run_log(spark, paths).where(F.col("run_id") == run.run_id).limit(1).count() > 0:
-        return layers.read_layer(spark, paths.bronze, schemas.BRONZE).where(F.col("run_id") == run.run_id)
-    bronze = layers.read_layer_or_empty(spark, paths.bronze, schemas.BRONZE)
-    if bronze.where(F.col("run_id") == run.run_id).limit(1).count() == 0:
-        # A restart of a run that stopped after its append does not append again.
-        pending = feed.join(taken_up_files(spark, earlier_runs, paths), "batch_file", "left_anti")
-        layers.append_layer(to_bronze(pending, run), paths.bronze)
-    appended = layers.read_layer(spark, paths.bronze, schemas.BRONZE).where(F.col("run_id") == run.run_id)
-    appended.select(F.lit(run.run_id).alias("run_id"), "batch_file").distinct().write.mode("append").parquet(
-        f"{paths.run_log}_files"
-    )
-    rows = appended.count()
-    run_ts = F.lit(run.run_ts).cast("timestamp")
-    record = spark.range(1).select(
-        F.lit(run.run_id).alias("run_id"),
-        F.lit("bronze_ingest").alias("job_name"),
-        run_ts.alias("started_at"),
-        run_ts.alias("finished_at"),
-        F.lit("SUCCESS").alias("status"),
-        F.lit(rows).cast("bigint").alias("rows_in"),
-        F.lit(rows).cast("bigint").alias("rows_out"),
-        F.lit(None).cast("string").alias("high_water_mark"),
-        F.lit(None).cast("array<string>").alias("files"),
-        F.lit(None).cast("date").alias("as_of"),
-    )
-    layers.append_layer(record, paths.run_log)
-    jobs.register_layer(spark, paths, jobs.BRONZE_TABLE, paths.bronze)
+    bronze = VersionedLayer(spark, paths.bronze, schemas.BRONZE)
+    if not bronze.has(run.run_id):
+        done = taken_up_files(earlier_runs).union(bronze.read().select("batch_file")).distinct()
+        bronze.append(to_bronze(feed.join(done, "batch_file", "left_anti"), run), run.run_id)
+    appended = bronze.read_commit(run.run_id)
+    own_log = layers.read_layer_or_empty(spark, paths.run_log, schemas.INGEST_RUNS)
+    if own_log.where(F.col("run_id") == run.run_id).isEmpty():
+        run_ts = F.lit(run.run_ts).cast("timestamp")
+        rows = F.count(F.lit(1))
+        files = F.array_sort(F.collect_set("batch_file"))
+        record = appended.agg(rows.alias("rows_in"), rows.alias("rows_out"), files.alias("files")).withColumns(
+            {
+                "run_id": F.lit(run.run_id),
+                "job_name": F.lit("bronze_ingest"),
+                "started_at": run_ts,
+                "finished_at": run_ts,
+                "status": F.lit("SUCCESS"),
+                "high_water_mark": F.lit(None).cast("string"),
+                "as_of": F.lit(None).cast("date"),
+            }
+        )
+        layers.append_layer(record.select(*schemas.INGEST_RUNS.names), paths.run_log)
     return appended
 
 
@@ -227,32 +205,26 @@ def model_input_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compact_bronze(spark: SparkSession, paths: LayerPaths, file_arrivals: DataFrame) -> DataFrame:
+def compact_bronze(bronze: VersionedLayer, file_arrivals: DataFrame) -> None:
     """Remove exactly repeated change records from Bronze.
 
-    One row per (pk, feature_hash) is kept: the copy from the earliest landed
-    file, then the smallest file name.  The compacted copy is written in full
-    before it replaces Bronze, so a failure leaves Bronze untouched.
+    One row per (pk, feature_hash) is kept: the copy from the earliest landed file, then the smallest
+    file name.  Readers see the compacted copy once it is complete; a stop before leaves Bronze as it was.
     """
-    bronze = layers.read_layer(spark, paths.bronze, schemas.BRONZE)
-    cols = [f.name for f in schemas.BRONZE.fields]
-    keyed = bronze.join(file_arrivals, "batch_file", "left")
+    keyed = bronze.read().join(file_arrivals, "batch_file", "left")
     compacted = keyed.groupBy("pk", "feature_hash").agg(
-        F.min_by(F.struct(*cols), F.struct("arrived_at", "batch_file")).alias("r")
-    ).select("r.*")
-    staging = f"{paths.root}/staging/bronze_compacted"
-    compacted.write.mode("overwrite").parquet(staging)
-    layers.read_layer(spark, staging, schemas.BRONZE).write.mode("overwrite").parquet(paths.bronze)
-    return layers.read_layer(spark, paths.bronze, schemas.BRONZE)
+        F.min_by(F.struct(*schemas.BRONZE.names), F.struct("arrived_at", "batch_file")).alias("r")
+    )
+    bronze.overwrite(compacted.select("r.*"), f"compaction of version {bronze.version}")
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze of the whole feed, compacted to one row per distinct change record."""
     feed = tables.change_feed(spark, data_dir)
-    paths = _paths(spark, "bronze_compaction")
-    jobs.bronze_ingest(spark, feed, paths, common.FULL_LOAD)
-    arrivals = feed.groupBy("batch_file").agg(F.min("arrived_at").alias("arrived_at"))
-    return compact_bronze(spark, paths, arrivals)
+    bronze = VersionedLayer(spark, _paths(spark, "bronze_compaction").bronze, schemas.BRONZE)
+    bronze.append(to_bronze(feed, common.FULL_LOAD), common.FULL_LOAD.run_id)
+    compact_bronze(bronze, feed.groupBy("batch_file").agg(F.min("arrived_at").alias("arrived_at")))
+    return bronze.read()
 
 
 def change_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,6 +183,17 @@ JSON_EVENT = StructType(
     + RAW_PAYLOAD.fields
 )
 
+# A landed file that cannot be loaded, with its full text.
+QUARANTINED_FILE = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("arrived_at", TimestampType()),
+        StructField("reason", StringType()),
+        StructField("content_length", LongType()),
+        StructField("content", StringType()),
+    ]
+)
+
 # Layers whose actual schema is fixed by this library, for schema checks.
 LAYER_OUTPUT_SCHEMAS = {
     "bronze": BRONZE,

@@ -7,13 +7,17 @@ record with, say, ``"amount": "12.5"`` marks its whole file as corrupt rather
 than being coerced.  Files are processed one row each, in parallel across the
 cluster; nothing is collected to the driver.
 
-The text is wrapped as ``[ <text> ]`` before parsing: a file holding several
-JSON values (JSON Lines) or a truncated value is then invalid JSON, whereas a
-plain parse would silently keep only the first value.
+The text is also parsed inside a longer array: a plain parse would silently keep
+only the first value of a file that holds several, or one and then junk.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +26,7 @@ from strata.schemas import RAW_PAYLOAD
 NOT_JSON = "not_json"
 BAD_TYPE = "bad_type"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -46,15 +51,14 @@ def _records(files: DataFrame, content: str) -> DataFrame:
     Adds ``records`` (array<variant>, NULL when the text is not one array of
     objects or one object).
     """
-    # The parser stops at the bracket that closes the first value.  With an element after the
-    # text, anything but one whole value gives another number of elements, or none.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(content), F.lit(',"end"]')))
-    top = F.try_variant_get(wrapped, "$", "array<variant>")
-    root = F.when(F.size(top) == 2, F.get(top, 0))
-    as_array = F.try_variant_get(root, "$", "array<variant>")
-    records = F.when(json_type(root) == "object", F.array(root)).when(
-        json_type(root) == "array", as_array
-    )
+    # The parser stops at the bracket that closes the first value.  With the text's own hash behind it,
+    # anything but one whole value gives another number of elements, none, or another last one.
+    text, mark = F.col(content), F.sha1(content)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", _STRICT)
+    one_value = (F.size(elements) == 2) & (F.get(elements, 1) == mark)
+    # Each record is a VARIANT of its own, so the size limit of one holds for a record, not for the file.
+    records = F.when(text.rlike(r"^\s*\{"), F.array(F.try_parse_json(text))).otherwise(F.from_json(text, "array<variant>", _STRICT))
+    records = F.when(one_value, records)
     all_objects = F.forall(records, lambda r: json_type(r) == "object")
     return files.withColumn("records", F.when(all_objects, records))
 
@@ -121,16 +125,60 @@ def read_json_events(files: DataFrame, content: str = "content") -> DataFrame:
 def records_of_classified(classified: DataFrame) -> DataFrame:
     """The typed records of the valid files of an already classified frame."""
     valid = classified.where(F.col("reason").isNull())
-    exploded = valid.select(
-        "file_name", "arrived_at", F.posexplode("records").alias("record_no", "record")
-    )
+    return _typed(valid.select("file_name", "arrived_at", F.posexplode("records").alias("record_no", "record")))
+
+
+def _typed(numbered: DataFrame) -> DataFrame:
     fields = [
         F.try_variant_get(F.col("record"), f"$['{f.name}']", f.dataType.simpleString()).alias(f.name)
         for f in RAW_PAYLOAD.fields
     ]
-    return exploded.select(
-        "file_name", F.col("record_no").cast("int").alias("record_no"), "arrived_at", *fields
-    )
+    return numbered.select("file_name", F.col("record_no").cast("int").alias("record_no"), "arrived_at", *fields)
+
+
+def objects_in(text: str) -> Iterator[str]:
+    """The complete JSON objects that a text starts with, also where it breaks off or goes wrong later.
+
+    White space, commas and one opening bracket may stand before and between them.
+    """
+
+    def refuse(name: str):
+        raise ValueError(f"{name} is no JSON")
+
+    decoder = json.JSONDecoder(parse_constant=refuse)
+    at = re.match(r"[ \t\r\n,]*\[?", text).end()
+    while True:
+        at = re.compile(r"[ \t\r\n,]*").match(text, at).end()
+        if not text.startswith("{", at):
+            return
+        try:
+            _, end = decoder.raw_decode(text, at)
+        except (ValueError, RecursionError):
+            return
+        yield text[at:end]
+        at = end
+
+
+def recover_records(corrupt: DataFrame) -> DataFrame:
+    """The readable records of quarantined files, numbered from 0 by file.
+
+    Columns are those of ``read_json_events``.  An object with a field of the wrong type keeps its
+    number but gives no row; so does one that repeats a key.  What stands behind the first text that is
+    no complete object is left alone.
+    """
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):  # one file at a time
+                found = list(objects_in(batch.column("content")[row].as_py() or ""))
+                of = pa.array([row] * len(found), pa.int64())
+                columns = [batch.column("file_name").take(of), batch.column("arrived_at").take(of), pa.array(range(len(found)), pa.int32()), pa.array(found, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, ["file_name", "arrived_at", "record_no", "object"])
+
+    texts = corrupt.select("file_name", "arrived_at", "content")
+    objects = texts.mapInArrow(scan, "file_name string, arrived_at timestamp, record_no int, object string")
+    parsed = objects.withColumn("record", F.try_parse_json("object"))
+    return _typed(parsed.where((json_type(F.col("record")) == "object") & _record_ok(F.col("record"))))
 
 
 def field_profile(files: DataFrame, content: str = "content") -> DataFrame:

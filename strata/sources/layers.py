@@ -23,6 +23,11 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows; Spark sees that when it plans, so what is built on it needs no jobs."""
+    return spark.range(1).where(F.lit(False)).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields))
+
+
 def is_missing_path(error: AnalysisException) -> bool:
     condition = error.getCondition() if hasattr(error, "getCondition") else None
     return condition == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(error)
@@ -40,7 +45,7 @@ def read_layer_or_empty(spark: SparkSession, path: str, schema: StructType) -> D
         return df
     except AnalysisException as error:
         if is_missing_path(error):
-            return spark.createDataFrame([], schema)
+            return empty_frame(spark, schema)
         raise
 
 
@@ -50,7 +55,7 @@ def read_json_or_empty(spark: SparkSession, path: str, schema: StructType) -> Da
         return spark.read.schema(schema).json(path)
     except AnalysisException as error:
         if is_missing_path(error):
-            return spark.createDataFrame([], schema)
+            return empty_frame(spark, schema)
         raise
 
 

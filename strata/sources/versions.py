@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from strata.sources.layers import read_layer_or_empty
+from strata.sources.layers import empty_frame, read_layer_or_empty
 
 #: The name under which a layer without parts keeps all of its rows.
 WHOLE = "all"
@@ -116,7 +116,7 @@ class VersionedLayer:
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def changed_since(self, version: int) -> set[tuple]:
@@ -257,7 +257,7 @@ class VersionedLayer:
         folders = found.select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct().collect()
         live = {_below_data(s.folder) for s in self.stored()}
         old = [r.folder for r in folders if _below_data(r.folder) not in live]
-        nothing = self.spark.createDataFrame([], self.schema)
+        nothing = empty_frame(self.spark, self.schema)
         with ThreadPoolExecutor(16) as pool:  # many small writes
             list(pool.map(nothing.write.mode("overwrite").parquet, old))
         return len(old)

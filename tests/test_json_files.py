@@ -1,5 +1,7 @@
 """Raw JSON file parsing, type checks and quarantine on hand-written files."""
 
+from pyspark.sql import functions as F
+
 from strata.sources import json_files
 from tests.helpers import ts
 
@@ -17,6 +19,37 @@ FILES = {
 }
 
 
+# Texts made up for the test that begin with one valid value, or are one in a lax reading only.
+NEARLY_VALID = ['[{"user_id":"u1"}],0] junk', '[{"a":1}],[2]', '{"a":1}junk', '{"a":1},"b":2', "[{'a':1}]", '[{"a":NaN}]', '[{"a":1,"a":2}]', "[null]", ""]
+
+
+def test_text_behind_a_value_makes_a_file_corrupt(spark):
+    rows = [(str(i), ts("2024-03-10T00:00:00Z"), text) for i, text in enumerate(NEARLY_VALID)]
+    files = spark.createDataFrame(rows, "file_name string, arrived_at timestamp, content string")
+    assert {r.reason for r in json_files.classify_files(files).collect()} == {"not_json"}
+
+
+def test_files_may_be_larger_than_one_variant(spark):
+    record = F.concat(F.lit('{"user_id": "'), F.repeat(F.lit("u"), F.col("id").cast("int") + 1000), F.lit('"}'))
+    text = F.concat(F.lit("["), F.array_join(F.array_repeat(record, 40_000), ","), F.lit("]"))
+    files = spark.range(1).select(F.lit("large").alias("file_name"), F.lit(None).cast("timestamp").alias("arrived_at"), text.alias("content"))
+    assert json_files.read_json_events(files).agg(F.count("user_id"), F.max("record_no")).first() == (40_000, 39_999)
+
+
+def test_recovery_of_readable_records(spark):
+    texts = {
+        "cut off": '[{"user_id": "a", "context": {"x": "}"}}, {"user_id": "b"},\n {"user_id": "c", "conte',
+        "lines": '{"user_id": "d"}\n{"amount": "12"}\n{"user_id": "e\\u00e9"}\n',
+        "junk": 'x {"user_id": "f"}',
+        "behind": '[{"user_id": "g"}] {"user_id": "h"}',
+        "twice": '[[{"user_id": "i"}]]',
+    }
+    rows = [(name, None, text) for name, text in texts.items()] + [("null", None, None)]
+    files = spark.createDataFrame(rows, "file_name string, arrived_at timestamp, content string")
+    found = {(r.file_name, r.record_no): r.user_id for r in json_files.recover_records(files).collect()}
+    assert found == {("cut off", 0): "a", ("cut off", 1): "b", ("lines", 0): "d", ("lines", 2): "eé", ("behind", 0): "g"}
+
+
 def files_df(spark):
     rows = [(name, ts("2024-03-10T00:00:00Z"), text) for name, text in FILES.items()]
     return spark.createDataFrame(rows, "file_name string, arrived_at timestamp, content string")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from strata.operators.cdc import current_state
 from strata.operators.ingest import to_bronze
 from strata.operators.late_changes import late_delete_holds
 from strata.plans import common
@@ -28,6 +29,8 @@ def test_late_updates_do_not_undo_a_delete(spark, restored):
     if restored:
         rows.append(change(op="I", updated_at=at(10), arrived_at=at(10)))
     bronze = to_bronze(feed(spark, rows), common.FULL_LOAD, carry=["arrived_at"])
-    (row,) = late_delete_holds(bronze).selectExpr("user_id", "event_type", "late_updates", "held", "unix_micros(last_update_landed_at) AS landed").collect()
+    (row,) = late_delete_holds(bronze, current_state(bronze)).selectExpr("user_id", "event_type", "late_updates", "held", "unix_micros(last_update_landed_at) AS landed").collect()
     assert (row.user_id, row.event_type, row.late_updates, row.held) == ("u1", "click", 3, True)
     assert row.landed == ts(at(9)).timestamp() * 1e6
+    revived = bronze.where("op = 'U'").transform(current_state)  # made up: a merge that forgot the delete
+    assert [r.held for r in late_delete_holds(bronze, revived).collect()] == [False]
