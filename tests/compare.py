@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("change_feed", "landing_files", "ingest_runs", "layer_schemas")
+TABLES = ("change_feed", "landing_files", "ingest_runs", "layer_schemas", "events")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,6 +8,9 @@ JOB_MODULES = (
     "strata.plans.monitoring",
     "strata.plans.history",
     "strata.plans.raw_files",
+    "strata.plans.incremental",
+    "strata.plans.maintenance",
+    "strata.plans.event_sources",
 )
 
 
