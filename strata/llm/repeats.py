@@ -135,14 +135,15 @@ def merged_classes(strings: list[bytes], length: int, shard_bytes: int = SHARD_B
     block = np.zeros(begin, np.int32)  # equal for rows whose suffixes agree so far
     for _ in range(length):
         previous = before[rows]
-        order = np.argsort(previous, kind="stable")[len(head) :]  # no suffix starts before the start of a string
+        order = np.argsort(previous, kind="stable")[np.count_nonzero(previous == 0) :]  # no suffix starts before a string
         character, old = previous[order], block[order]
-        rows = np.concatenate([head, back[rows[order]]])
-        new = np.ones(begin, np.int32)  # the ends of strings agree with nothing
-        new[len(head) + 1 :] = (character[1:] != character[:-1]) | (old[1:] != old[:-1])
-        block = np.cumsum(new, dtype=np.int32)
-    many = np.bincount(block)[block] > 1
-    return block[many], np.concatenate(owner)[rows[many]], np.concatenate(offset)[rows[many]]
+        new = np.ones(len(order), bool)
+        new[1:] = (character[1:] != character[:-1]) | (old[1:] != old[:-1])
+        # A suffix that agrees with no other stays alone when a character is put before both, and so do
+        # the ends of strings: only the others are looked at again.
+        many = ~(new & np.r_[new[1:], True][: len(new)])
+        rows, block = back[rows[order[many]]], np.cumsum(new, dtype=np.int32)[many]
+    return block, np.concatenate(owner)[rows], np.concatenate(offset)[rows]
 
 
 def _anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
