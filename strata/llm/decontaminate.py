@@ -36,6 +36,9 @@ FOLD = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256)
 )
 
+#: The same words, as a pattern.
+WORDS = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 RESULT = "struct<n_words:bigint,n_hit:bigint,matches:array<struct<item_id:string,item_word:int,doc_word:int,n_words:int>>>"
 
 
@@ -258,7 +261,11 @@ def find_matches(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, least: float = 0.0) -> DataFrame:
-    """``docs`` without those of whose words more than the share ``least`` lies in benchmark matches."""
+    """``docs`` without those of whose words more than the share ``least`` lies in benchmark matches.
+
+    Only matches of ``window`` words or more count: an item of a word or two stands in many texts by chance.
+    """
     result = free_name(docs, "contamination")
-    found = find_matches(docs, benchmark, result, window)
+    long = F.regexp_count("text", F.lit(WORDS)) >= window
+    found = find_matches(docs, benchmark.where(long), result, window)
     return found.where(F.col(result).n_hit <= least * F.col(result).n_words).select(*docs.columns)

@@ -107,19 +107,21 @@ def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
         .where("first != last")
         .select("a", "b", "first")
     )
+    of, version, runs, found, of_id, of_version = (
+        free_name(docs, f"line_{name}") for name in ("of", "version", "runs", "covered", "covered_id", "covered_version")
+    )
     covered = (
         windows.join(repeated, ["a", "b"])
         .where(place != F.col("first"))
         .groupBy("doc_id", "version")
-        .agg(F.sort_array(F.collect_set(F.struct("since", "upto"))).alias("covered"))
-        .select(F.col("doc_id").alias("covered_id"), F.col("version").alias("covered_version"), "covered")
+        .agg(F.sort_array(F.collect_set(F.struct("since", "upto"))).alias(found))
+        .select(F.col("doc_id").alias(of_id), F.col("version").alias(of_version), found)
     )
-    of, version, runs = (free_name([*docs.columns, *covered.columns], name) for name in ("of", "text_version", "runs"))
 
     keys = docs.withColumns({of: F.col("doc_id"), version: F.xxhash64("text")})
     return (
-        keys.join(covered, F.expr(f"{of} <=> covered_id AND {version} = covered_version"), "left")
-        .withColumn(runs, F.coalesce(_merged(F.col("covered")), F.array().cast(RUNS)))
+        keys.join(covered, F.expr(f"{of} <=> {of_id} AND {version} = {of_version}"), "left")
+        .withColumn(runs, F.coalesce(_merged(F.col(found)), F.array().cast(RUNS)))
         .select(
             *[_text_without(F.col(runs)).alias(c) if c.lower() == "text" else F.col(c) for c in kept],
             F.coalesce(F.size(_full_lines(F.split("text", "\n"))), F.lit(0)).alias("n_lines"),

@@ -36,9 +36,9 @@ INLINE = set(
 )
 #: Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id or role that mark a part beside the main text.
+#: Words in class, id or role that mark a part beside the main text.  Behind words such as "no" they describe the whole page.
 MARKS = re.compile(
-    r"(?:^|[\s\"'=_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
+    r"(?:^|[\s\"'=_-])(?<!\bno-)(?<!\bhas-)(?<!\bwith-)(?<!\bwithout-)(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|comments?|disqus|replies|share|social|related|login|search)(?=$|[\s\"'_-])",
     re.I,
 )

@@ -29,6 +29,8 @@ DIRECTIONS = 8
 BITS = 7
 BLOCK = 2048
 RECALL = 0.96
+#: Cosines that agree in so many digits are ties.
+TIE_DIGITS = 12
 #: The directions' centre and spread are taken from so many vectors, the window from so many queries.
 FIT_VECTORS = 5_000
 FIT_QUERIES = 200
@@ -62,9 +64,19 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 def _unit(column: pa.Array | pd.Series) -> np.ndarray:
     rows = column.to_pylist() if isinstance(column, pa.Array) else list(column)
     x = np.array([np.asarray(r, np.float64) for r in rows])
+    x /= np.abs(x).max(1, keepdims=True)  # so that no square is too large or small
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _with_direction(vectors: DataFrame) -> DataFrame:
+    """Adds ``vector``, a hash that vectors of one direction share, whatever their length."""
+    largest = F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double"))))
+    scaled = vectors.withColumn("largest", largest).withColumn("scaled", F.transform("embedding", lambda x: x / F.col("largest")))
+    size = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
+    unit = F.transform("scaled", lambda x: F.round(x / F.col("size"), TIE_DIGITS) + 0.0)  # no negative zeros
+    return scaled.withColumn("size", size).withColumn("vector", F.xxhash64(unit)).drop("largest", "scaled", "size")
+
+
 class Curves:
     """Random directions and shifts of all curves, scaled to the spread of a sample."""
 
@@ -93,8 +105,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _best(x: np.ndarray, y: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row of x, row of y, cosine) of the ``most`` nearest rows of y to each of x, both of unit length."""
-    near = x @ y.T
+    """(row of x, row of y, cosine) of the ``most`` nearest rows of y to each of x, both of unit length.
+
+    Of equally near rows, the first ones are taken.
+    """
+    near = np.round(x @ y.T, TIE_DIGITS) - np.arange(len(y)) * (0.4 * 10.0**-TIE_DIGITS / max(1, len(y)))
     most = min(most, len(y))
     at = np.argpartition(-near, most - 1, axis=1)[:, :most].ravel()
     of = np.repeat(np.arange(len(x)), most)
@@ -167,12 +182,12 @@ def nearest(vectors: DataFrame, is_query, most: int = 5, recall: float = RECALL,
     Those null, zero or with null or non-finite components, and those without vec_id, take no part.
     Vectors must have equal lengths.  Rows that repeat a vec_id are listed once, with the nearest.
 
-    Equal vectors are indexed once, with their ``most`` + 1 smallest ids, so many copies of one
+    Vectors of one direction are indexed once, with their ``most`` + 1 smallest ids, so many copies of one
     vector make no large group.
     """
     spark = vectors.sparkSession
     kind = dict(vectors.dtypes)["vec_id"]
-    rows = _usable(vectors.select("vec_id", "embedding")).withColumn("vector", F.xxhash64("embedding"))
+    rows = _with_direction(_usable(vectors.select("vec_id", "embedding")))
     by = Window.partitionBy("vector").orderBy("vec_id")
     few = rows.withColumn("n", F.row_number().over(by)).where(F.col("n") <= most + 1)
     distinct = store(
@@ -188,27 +203,29 @@ def nearest(vectors: DataFrame, is_query, most: int = 5, recall: float = RECALL,
     places = _places(distinct, count, Curves(_unit(pd.Series(sample)), seed), "curves")
     half = _needed_window(distinct, queries, places, most, recall)
 
-    placed = places.join(distinct.select("vector", "embedding"), "vector")
+    placed = places.join(distinct.select("vector", "embedding", F.get("ids", F.lit(0)).alias("least")), "vector")
     blocks = placed.withColumn("block", F.floor(F.col("at") / BLOCK)).withColumn("asks", F.lit(False))
     first = F.floor(F.greatest(F.col("at") - half, F.lit(0)) / BLOCK)
     last = F.floor(F.least(F.col("at") + half, F.lit(count - 1)) / BLOCK)
     asked = placed.join(queries.select("vector"), "vector", "left_semi")
     asked = asked.withColumn("block", F.explode(F.sequence(first, last))).withColumn("asks", F.lit(True))
-    columns = ["curve", "block", "asks", "vector", "embedding"]
+    columns = ["curve", "block", "asks", "vector", "least", "embedding"]
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("least")  # ties go to the smaller vec_id
         asks = group["asks"].to_numpy(bool)
         vectors = group["vector"].to_numpy()
         if asks.all() or not asks.any():
-            return pd.DataFrame({"q": [], "v": [], "score": []})
+            return pd.DataFrame({"q": [], "v": [], "least": [], "score": []})
         of, at, near = _best(_unit(group["embedding"][asks]), _unit(group["embedding"][~asks]), most + 1)
-        return pd.DataFrame({"q": vectors[asks][of], "v": vectors[~asks][at], "score": near})
+        return pd.DataFrame({"q": vectors[asks][of], "v": vectors[~asks][at], "least": group["least"].to_numpy()[~asks][at], "score": near})
 
     # a vector has one place on each curve, so it is in a block once
     grouped = blocks.select(columns).union(asked.select(columns)).groupBy("curve", "block")
-    found = grouped.applyInPandas(search, "q bigint, v bigint, score double")
-    found = found.groupBy("q", "v").agg(F.max("score").alias("score"))
-    by_query = Window.partitionBy("q").orderBy(F.desc("score"), "v")
+    found = grouped.applyInPandas(search, f"q bigint, v bigint, least {kind}, score double")
+    found = found.groupBy("q", "v", "least").agg(F.max("score").alias("score"))
+    nearness = F.round("score", TIE_DIGITS).desc()
+    by_query = Window.partitionBy("q").orderBy(nearness, "least")
     found = found.withColumn("n", F.row_number().over(by_query)).where(F.col("n") <= most + 1)
     ids = distinct.select(F.col("vector").alias("v"), F.explode("ids").alias("vec_id"))
     pairs = (
@@ -218,5 +235,5 @@ def nearest(vectors: DataFrame, is_query, most: int = 5, recall: float = RECALL,
         .groupBy("query_id", "vec_id")
         .agg(F.max("score").alias("score"))
     )
-    ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = Window.partitionBy("query_id").orderBy(nearness, "vec_id")
     return pairs.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= most).select("query_id", "rank", "vec_id", "score")

@@ -243,3 +243,12 @@ def test_quality_needs_no_bad_examples(spark):
 def test_empty_tables(spark, run):
     docs = spark.createDataFrame([], SCHEMA)
     assert run(docs, spark.createDataFrame([], "item_id int, text string")).count() == 0
+
+
+def test_clashing_columns_and_short_items(spark):
+    rows = [(1, "one two", "x"), (2, "ten words that stand in a benchmark item from the start", "y")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, covered string")
+    docs = docs.withColumns({"covered_id": F.lit(1), "covered_version": F.lit(2), "line_of": F.lit(3)})
+    assert sorted(r.covered for r in line_dedup.drop_repeated_lines(docs).collect()) == ["x", "y"]
+    items = spark.createDataFrame([("a", "one"), ("b", rows[1][1]), ("c", None)], "item_id string, text string")
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()] == [1]

@@ -110,11 +110,24 @@ def test_all_neighbours_in_small_tables(spark, count):
     assert {(r.query_id, r.rank, r.vec_id) for r in rows} == expected
 
 
+def test_ties_go_to_the_smaller_id(spark):
+    rows = [(i, [0.1 * (i + 1), 0.3 * (i + 1), -0.7 * (i + 1)]) for i in range(20)]  # one direction
+    rows += [(100 + i, [0.0] * i + [1e200] + [0.0] * (2 - i)) for i in range(3)]  # each at right angles to the others
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in nearest_vectors.nearest(vectors, F.col("vec_id").isin(0, 7)).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {0: [1, 2, 3, 4, 5], 7: [0, 1, 2, 3, 4]}
+    axes = nearest_vectors.nearest(vectors.where("vec_id >= 100"), F.col("vec_id") == 102).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in axes] == [(100, 0.0), (101, 0.0)]
+
+
 def test_gradient():
     random_ = np.random.default_rng(0)
-    weights = {n: x.astype(np.float64) for n, x in language_model.start(np.ones((257, 257)), np.ones(257)).items()}
+    size = language_model.END + 1
+    weights = {n: x.astype(np.float64) for n, x in language_model.start(np.ones((size, size)), np.ones(size)).items()}
     weights["out"] *= 30
-    inputs, targets = language_model.windows(random_.integers(0, 257, 75))
+    inputs, targets = language_model.windows(random_.integers(0, size, 75))
     loss = lambda w: -language_model.log_probability(w, inputs, targets).sum(dtype=float) / (targets >= 0).sum()
     slopes = language_model.gradient(weights, inputs, targets)
     for name, slope in slopes.items():
