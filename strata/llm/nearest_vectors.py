@@ -19,8 +19,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from strata.llm.common import store
 
@@ -70,11 +72,15 @@ def _unit(column: pa.Array | pd.Series) -> np.ndarray:
 
 def _with_direction(vectors: DataFrame) -> DataFrame:
     """Adds ``vector``, a hash that vectors of one direction share, whatever their length."""
-    largest = F.array_max(F.transform("embedding", lambda x: F.abs(x.cast("double"))))
-    scaled = vectors.withColumn("largest", largest).withColumn("scaled", F.transform("embedding", lambda x: x / F.col("largest")))
-    size = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
-    unit = F.transform("scaled", lambda x: F.round(x / F.col("size"), TIE_DIGITS) + 0.0)  # no negative zeros
-    return scaled.withColumn("size", size).withColumn("vector", F.xxhash64(unit)).drop("largest", "scaled", "size")
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                unit = np.round(_unit(batch.column("embedding")), TIE_DIGITS) + 0.0  # no negative zeros
+                hashes = [xxhash.xxh3_64_intdigest(row.tobytes()) for row in unit]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.array(hashes, np.uint64).view(np.int64))], [*batch.schema.names, "vector"])
+
+    return vectors.mapInArrow(add, StructType([*vectors.schema.fields]).add("vector", LongType()))
 
 
 class Curves:
