@@ -12,6 +12,7 @@ from strata.operators.monitoring import file_ingest_stats
 from strata.sources.workspace import new_workspace
 from strata.streaming import bronze, reports, state
 from strata.streaming.common import StreamPaths
+from tests.helpers import change, feed
 from tests.test_incremental import history, rows_of
 
 RUN = RunContext.at("r", "2024-06-30T00:00:00Z")
@@ -65,3 +66,44 @@ def test_stream_reports(spark):
     assert per_user["e"]["inserts"] == 2
     sessions = reports.sessions_available(spark, landing, paths)
     assert sessions.count() == 5
+
+
+def test_reports_join_what_single_files_add(spark, monkeypatch):
+    monkeypatch.setattr(reports, "FEWEST_TO_FOLD", 2)
+    inserts = lambda file, *minutes: [
+        change(user, timestamp=f"2024-03-01T10:{m:02}:00Z", batch_file=file) for m in minutes for user in ("u1", "u2")
+    ]
+    # Minute 0 and 59 are apart until minute 30 comes late; minute 0 comes again.
+    raw = feed(spark, inserts("raw/1", 0, 59) + inserts("raw/2", 0, 1) + inserts("raw/3", 30) + [change("u3", op="D", batch_file="raw/3")])
+    root = new_workspace(spark, "test-stream")
+    landing, paths = f"{root}/landing", StreamPaths(f"{root}/out")
+    found = []
+    for file in ("raw/1", "raw/2", "raw/3"):
+        land(raw, landing, [file])
+        one = reports.sessions_available(spark, landing, paths)
+        found.append(sorted((r.session_start.minute, r.session_end.minute, r.events) for r in one.where("user_id = 'u1'").collect()))
+        hours = reports.event_counts_available(spark, landing, paths).collect()
+        changes = {r.user_id: (r.inserts, r.deletes) for r in reports.user_change_counts_available(spark, landing, paths).collect()}
+    assert found == [[(0, 0, 1), (59, 59, 1)], [(0, 1, 2), (59, 59, 1)], [(0, 59, 4)]]
+    assert [(r.records, r.users) for r in hours] == [(8, 2)]
+    assert changes == {"u1": (5, 0), "u2": (5, 0), "u3": (0, 1)}
+
+
+def test_repeated_micro_batch_adds_nothing(spark):
+    path = new_workspace(spark, "test-stream")
+    part = spark.createDataFrame([(None, "click", "u", 2)], reports.HOURLY)
+    results = lambda: reports.PartialResults(spark, path, reports.HOURLY, lambda parts: parts)
+    results().add(part, 0)
+    results().add(part, 0)  # started again
+    assert results().read().count() == 1
+    results().add(part, 1)
+    assert results().read().count() == 2
+
+
+def test_report_without_rows(spark):
+    root = new_workspace(spark, "test-stream")
+    landing, paths = f"{root}/landing", StreamPaths(f"{root}/out")
+    land(feed(spark, [change(user=None)]), landing, ["raw/f1.json"])
+    assert reports.event_counts_available(spark, landing, paths).count() == 0
+    assert reports.sessions_available(spark, landing, paths).count() == 0
+    assert reports.user_change_counts_available(spark, landing, paths).count() == 0
