@@ -15,38 +15,39 @@ from strata.llm.common import WORD, free_name
 WINDOW_LINES = 3
 #: Fewer lines than that are a passage if they have more words than this.
 PASSAGE_WORDS = 50
-RUNS = "array<struct<since:int,upto:int>>"
 
 
-def _full_lines(lines):
-    """Places of the lines that aren't blank."""
-    return F.filter(
-        F.transform(lines, lambda line, i: F.when(F.trim(line) != "", i)), lambda i: i.isNotNull()
-    )
+def _bound(value, body):
+    """``body`` of a value that is worked out once, however often the body names it, also within lambdas."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _merged(windows):
-    """Runs of line numbers that the sorted windows (``since``, ``upto``) cover."""
+def _is_blank(line):
+    return F.trim(line) == ""
 
-    def add(runs, new):
-        last = F.get(runs, F.size(runs) - 1)
-        longer = F.struct(last.since.alias("since"), F.greatest(last.upto, new.upto).alias("upto"))
-        return F.when(last.upto >= new.since - 1, F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))).otherwise(
-            F.concat(runs, F.array(new))
-        )
 
-    return F.aggregate(windows, F.array().cast(RUNS), add)
+def _covered(windows):
+    """Numbers of the lines in any of the windows (``since``, ``upto``), in order."""
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(windows, lambda w: F.sequence(w.since, w.upto)))))
 
 
-def _text_without(runs):
-    """The text without the runs of full lines; blank lines stay."""
-    lines = F.split("text", "\n")
-    full = _full_lines(lines)
-    spans = F.transform(runs, lambda run: F.struct(F.get(full, run.since).alias("since"), F.get(full, run.upto).alias("upto")))
-    left = F.filter(
-        lines, lambda line, i: (F.trim(line) == "") | ~F.exists(spans, lambda span: i.between(span.since, span.upto))
-    )
-    return F.when(F.size(runs) > 0, F.array_join(left, "\n")).otherwise(F.col("text"))
+def _text_without(covered):
+    """The text without the full lines of these numbers; blank lines stay."""
+
+    def left(lines, gone):
+        """The lines up to each one that goes, and those after the last."""
+        before = lambda k: F.coalesce(F.get(gone, k - 1) + 1, F.lit(0))
+        parts = F.transform(gone, lambda at, k: F.slice(lines, before(k) + 1, at - before(k)))
+        rest = before(F.size(gone))
+        return F.concat(F.flatten(parts), F.slice(lines, rest + 1, F.size(lines) - rest))
+
+    def places(lines):
+        """Where the covered lines are among all lines."""
+        full = F.filter(F.transform(lines, lambda line, i: F.when(~_is_blank(line), i)), lambda i: i.isNotNull())
+        return _bound(full, lambda full: F.transform(covered, lambda number: F.get(full, number)))
+
+    without = _bound(F.split("text", "\n"), lambda lines: _bound(places(lines), lambda gone: left(lines, gone)))
+    return F.when(F.size(covered) > 0, F.array_join(without, "\n")).otherwise(F.col("text"))
 
 
 def _windows(docs: DataFrame, size: int) -> DataFrame:
@@ -107,24 +108,24 @@ def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
         .where("first != last")
         .select("a", "b", "first")
     )
-    of, version, runs, found, of_id, of_version = (
-        free_name(docs, f"line_{name}") for name in ("of", "version", "runs", "covered", "covered_id", "covered_version")
+    of, version, gone, found, of_id, of_version = (
+        free_name(docs, f"line_{name}") for name in ("of", "version", "gone", "covered", "covered_id", "covered_version")
     )
     covered = (
         windows.join(repeated, ["a", "b"])
         .where(place != F.col("first"))
         .groupBy("doc_id", "version")
-        .agg(F.sort_array(F.collect_set(F.struct("since", "upto"))).alias(found))
+        .agg(F.collect_set(F.struct("since", "upto")).alias(found))
         .select(F.col("doc_id").alias(of_id), F.col("version").alias(of_version), found)
     )
 
     keys = docs.withColumns({of: F.col("doc_id"), version: F.xxhash64("text")})
     return (
         keys.join(covered, F.expr(f"{of} <=> {of_id} AND {version} = {of_version}"), "left")
-        .withColumn(runs, F.coalesce(_merged(F.col(found)), F.array().cast(RUNS)))
+        .withColumn(gone, F.coalesce(_covered(F.col(found)), F.array().cast("array<int>")))
         .select(
-            *[_text_without(F.col(runs)).alias(c) if c.lower() == "text" else F.col(c) for c in kept],
-            F.coalesce(F.size(_full_lines(F.split("text", "\n"))), F.lit(0)).alias("n_lines"),
-            F.aggregate(runs, F.lit(0), lambda n, run: n + run.upto - run.since + 1).alias("n_lines_removed"),
+            *[_text_without(F.col(gone)).alias(c) if c.lower() == "text" else F.col(c) for c in kept],
+            F.coalesce(F.size(F.filter(F.split("text", "\n"), lambda line: ~_is_blank(line))), F.lit(0)).alias("n_lines"),
+            F.size(gone).alias("n_lines_removed"),
         )
     )
