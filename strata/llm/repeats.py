@@ -8,8 +8,8 @@ Most anchors occur once, or always within the same surroundings, and need no sea
 For the rest, the distinct surroundings are put into shards.  The suffixes of each shard
 are sorted and transformed on their own.  The transforms are then merged without sorting
 all suffixes again: starting with the shards one after the other, each pass deals the
-interleaving out by the characters before the suffixes, after which it is right for one
-character more.  Where neighbours still agree after ``LENGTH`` passes lies a repeated string.
+interleaving out by the few characters before the suffixes, after which it is right for as
+many characters more.  Where neighbours still agree after ``LENGTH`` characters lies a repeated string.
 
 An anchor in very many different surroundings, such as a common short line, would be too much
 for one task.  The strings around it are hashed and counted by Spark instead.
@@ -89,14 +89,29 @@ def _transform(text: np.ndarray) -> np.ndarray:
     ends = np.flatnonzero(text == 0)
     rank += len(ends)
     rank[ends] = np.arange(len(ends))
-    done = 1
+    # As many characters at once as a number holds; what follows an end doesn't matter, as ends differ.
+    bits = int(len(ends) + 256).bit_length()
+    done = 62 // bits
+    later = np.r_[rank, np.zeros(done, np.int64)]
+    key = sum(later[k : k + len(text)] << (bits * (done - 1 - k)) for k in range(done))
     while True:
-        order = np.argsort(rank * (len(text) + 512) + np.r_[rank[done:], np.zeros(done, np.int64)], kind="stable")
-        key = rank[order] * (len(text) + 512) + np.r_[rank[done:], np.zeros(done, np.int64)][order]
-        rank[order] = np.cumsum(np.r_[0, np.diff(key) != 0])
-        done *= 2
-        if done >= len(text) or rank[order[-1]] == len(text) - 1:
+        order = np.argsort(key, kind="stable")
+        new = np.ones(len(order), bool)
+        new[1:] = np.diff(key[order]) != 0
+        rank[order] = np.cumsum(new) - 1
+        if done >= len(text) or new.all():
             return order
+        key = rank * len(text)
+        key[:-done] += rank[done:]
+        done *= 2
+
+
+def _doubled(back: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Steps back over twice as many characters, and numbers for these, in order; 0 where a string starts within."""
+    both = before[back].astype(np.uint32) << 16 | before
+    both[(before == 0) | (before[back] == 0)] = 0
+    found, numbers = np.unique(np.r_[np.uint32(0), both], return_inverse=True)
+    return back[back], numbers[1:].astype(np.uint16 if len(found) <= 1 << 16 else np.uint32)
 
 
 def merged_classes(strings: list[bytes], length: int, shard_bytes: int = SHARD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,13 +148,15 @@ def merged_classes(strings: list[bytes], length: int, shard_bytes: int = SHARD_B
     # The interleaving of the rows.  The ends of strings come first in each shard, and so they do here.
     rows = np.concatenate([head, np.delete(np.arange(begin, dtype=np.int32), head)])
     block = np.zeros(begin, np.int32)  # equal for rows whose suffixes agree so far
-    for _ in range(length):
+    one = back, before
+    two = _doubled(*one)
+    for back, before in [one] * (length % 2) + [two] * (length // 2 % 2) + [_doubled(*two)] * (length // 4):
         previous = before[rows]
         order = np.argsort(previous, kind="stable")[np.count_nonzero(previous == 0) :]  # no suffix starts before a string
         character, old = previous[order], block[order]
         new = np.ones(len(order), bool)
         new[1:] = (character[1:] != character[:-1]) | (old[1:] != old[:-1])
-        # A suffix that agrees with no other stays alone when a character is put before both, and so do
+        # A suffix that agrees with no other stays alone when characters are put before both, and so do
         # the ends of strings: only the others are looked at again.
         many = ~(new & np.r_[new[1:], True][: len(new)])
         rows, block = back[rows[order[many]]], np.cumsum(new, dtype=np.int32)[many]
