@@ -67,7 +67,11 @@ def _sliding(x: np.ndarray, size: int, pick) -> np.ndarray:
 
 
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the anchors, their hashes, and hashes of their surroundings."""
+    """Places of the anchors with their reach, their hashes, and hashes of their surroundings.
+
+    The surroundings are all strings of ``LENGTH`` bytes in which the anchor is the one.  A place is a
+    number of which the lowest two bytes say how far they reach before it and from it on.
+    """
     if len(text) < LENGTH:
         none = np.empty(0, np.int64)
         return none, none, none
@@ -75,12 +79,25 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     size = _BEFORE + 1
     least = _sliding(grams, size, np.minimum)
     edge = np.zeros(size - 1, np.uint64)
-    at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), size, np.maximum) == grams)
-    low, high = np.maximum(at - _BEFORE, 0), np.minimum(at + LENGTH, len(text))
-    around = (at - low).astype(np.uint64) * _MIX[0] + (high - at).astype(np.uint64)
+    padded = np.concatenate([edge, least, edge])
+    at = np.flatnonzero(_sliding(padded, size, np.maximum) == grams)
+    low, high = np.empty((2, len(at)), np.int64)
+    for i in range(0, len(at), 1 << 14):
+        some = at[i : i + (1 << 14)]
+        own = padded[some[:, None] + np.arange(size)] == grams[some, None]  # by start, from _BEFORE bytes before
+        low[i : i + len(some)] = some - _BEFORE + own.argmax(1)
+        high[i : i + len(some)] = some - own[:, ::-1].argmax(1) + LENGTH
+    reach = (at - low << 8) + high - at
+    around = reach.astype(np.uint64) * _MIX[0]
     for offset in _COVER:
         around = _spread(around + grams[np.clip(at + offset, low, high - GRAM)])
-    return at, grams[at].view(np.int64), around.view(np.int64)
+    return (at << 16) + reach, grams[at].view(np.int64), around.view(np.int64)
+
+
+def _reach(place: int) -> tuple[int, int, int]:
+    """Where an anchor is, and where its surroundings begin and end."""
+    at = place >> 16
+    return at, at - (place >> 8 & 255), at + (place & 255)
 
 
 def _transform(text: np.ndarray) -> np.ndarray:
@@ -169,7 +186,7 @@ def _anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = pa.array(np.repeat(np.arange(batch.num_rows), [len(f[0]) for f in found]))
         at, gram, around = (np.concatenate([f[k] for f in found]) for k in range(3))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(of), batch.column("version").take(of), pa.array(at.astype(np.int32)), pa.array(gram), pa.array(around)],
+            [batch.column("doc_id").take(of), batch.column("version").take(of), pa.array(at), pa.array(gram), pa.array(around)],
             ["doc_id", "version", "at", "gram", "around"],
         )
 
@@ -181,19 +198,19 @@ def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = zip(raw_bytes(batch.column("text")), batch.column("doc_id").to_pylist(), batch.column("version").to_pylist(), batch.column("places").to_pylist())
         for text, doc_id, version, places in rows:
             for p in places:
-                low = max(0, p["at"] - _BEFORE)
-                out.append((doc_id, version, low, p["at"] - low, p["gram"], text[low : p["at"] + LENGTH]))
+                at, low, high = _reach(p["at"])
+                out.append((doc_id, version, low, at - low, p["gram"], text[low:high]))
         names = ["doc_id", "version", "low", "anchor", "gram", "bytes"]
         kinds = [batch.schema.field("doc_id").type, pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*out), kinds)], names)
 
 
 def _strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per string of ``LENGTH`` bytes that holds one of the places, with its start and a hash."""
+    """A row per string of ``LENGTH`` bytes around the places, with its start and a hash."""
     for batch in pieces(batches, "text"):
         for row, (text, places) in enumerate(zip(raw_bytes(batch.column("text")), batch.column("places").to_pylist())):
             grams = _grams(text)
-            spans = [np.arange(max(0, p["at"] - _BEFORE), min(p["at"], len(text) - LENGTH) + 1) for p in places]
+            spans = [np.arange(low, high - LENGTH + 1) for _, low, high in (_reach(p["at"]) for p in places)]
             start = np.concatenate(spans)
             string = np.zeros(len(start), np.uint64)
             for offset in (*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM):
@@ -262,7 +279,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     keyed = docs.select("doc_id", F.crc32("text").alias("version"), "text")
     key = f"doc_id {kind}, version bigint"
-    rows = keyed.mapInArrow(_anchor_rows, f"{key}, at int, gram bigint, around bigint")
+    rows = keyed.mapInArrow(_anchor_rows, f"{key}, at bigint, gram bigint, around bigint")
     same_gram = Window.partitionBy("gram")
     place = F.struct("doc_id", "version", "at")
     judged = (
@@ -272,8 +289,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
     judged = store(judged, "anchors")
 
-    low = F.greatest(F.lit(0), F.col("at") - _BEFORE)
-    copies = judged.where("NOT first").select("doc_id", "version", low.alias("since"), (F.col("at") + LENGTH).alias("upto"))
+    low, high = (F.expr(x).cast("int") for x in ("(at >> 16) - (at >> 8 & 255)", "(at >> 16) + (at & 255)"))
+    copies = judged.where("NOT first").select("doc_id", "version", low.alias("since"), high.alias("upto"))
     unclear = judged.where("first")
     groups = -(-unclear.count() // GROUP_PLACES) or 1
     common = store(unclear.groupBy("gram").count().where(F.col("count") > GROUP_PLACES).select("gram"), "common-anchors")
