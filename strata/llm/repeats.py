@@ -79,14 +79,12 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     size = _BEFORE + 1
     least = _sliding(grams, size, np.minimum)
     edge = np.zeros(size - 1, np.uint64)
-    padded = np.concatenate([edge, least, edge])
-    at = np.flatnonzero(_sliding(padded, size, np.maximum) == grams)
-    low, high = np.empty((2, len(at)), np.int64)
-    for i in range(0, len(at), 1 << 14):
-        some = at[i : i + (1 << 14)]
-        own = padded[some[:, None] + np.arange(size)] == grams[some, None]  # by start, from _BEFORE bytes before
-        low[i : i + len(some)] = some - _BEFORE + own.argmax(1)
-        high[i : i + len(some)] = some - own[:, ::-1].argmax(1) + LENGTH
+    at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), size, np.maximum) == grams)
+    # Strings with the same least hash follow each other, and their anchors come in the same order.
+    first = np.r_[0, np.flatnonzero(least[1:] != least[:-1]) + 1]
+    last = np.r_[first[1:], len(least)] - 1
+    own = np.cumsum(np.r_[False, grams[at[1:]] != grams[at[:-1]]])
+    low, high = np.maximum(at - _BEFORE, first[own]), np.minimum(at, last[own]) + LENGTH
     reach = (at - low << 8) + high - at
     around = reach.astype(np.uint64) * _MIX[0]
     for offset in _COVER:
