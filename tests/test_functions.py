@@ -6,7 +6,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.hashing import NULL_TOKEN, event_key, sha256_hex
+from strata.functions.hashing import NULL_TOKEN, event_key, packed_hash, sha256_hex, unpacked_hash
 from strata.functions.times import parse_utc_time, utc_date, utc_hour, utc_text, utc_weekday, week_start
 
 UTC = dt.timezone.utc
@@ -98,3 +98,14 @@ def test_utc_text_in_any_session_zone(spark, zone):
         ]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_packed_hashes_are_half_as_long_and_keep_order_and_text(spark):
+    hashes = [hashlib.sha256(bytes([i])).hexdigest() for i in range(20)]
+    others = ["", "ab", "x" * 64, hashes[0].upper(), hashes[0][:32], "\x01" + "a" * 32, "Ä"]
+    rows = spark.createDataFrame([(t,) for t in [None, *others, *hashes]], "t string")
+    found = rows.select("t", packed_hash("t").alias("p"), unpacked_hash(packed_hash("t")).alias("again")).collect()
+    assert all(r.again == r.t for r in found)
+    packed = {r.t: bytes(r.p) for r in found if r.t is not None}
+    assert all(len(packed[h]) == 33 for h in hashes)
+    assert sorted(packed, key=packed.get) == sorted(others, key=str.encode) + sorted(hashes)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
+from strata.sources.layers import append_layer
 from strata.sources.versions import VersionedLayer
 from strata.sources.workspace import new_workspace
 
@@ -95,3 +96,16 @@ def test_delete_where_rewrites_only_folders_with_such_rows(spark, open_layer):
     assert content(open_layer().read()) == [(2, "a", "None"), (3, "b", "None"), (4, "a", "None"), (None, "b", "None")]
     assert len(kept & {s.folder for s in layer.stored()}) == 3 and len(layer.stored()) == 4
     assert layer.delete_where(F.col("id") == 1, "again") == 0 and layer.version == 4
+
+
+@pytest.mark.parametrize("parts", [(), ("day",)])
+def test_hashes_take_half_of_their_text_on_disk(spark, parts):
+    rows = spark.range(4000).select(F.sha2(F.col("id").cast("string"), 256).alias("pk"), F.lit("d").alias("day")).coalesce(1)
+    layer = VersionedLayer(spark, new_workspace(spark, "test-size"), rows.schema, parts)
+    layer.append(rows, "a")
+    assert sum(s.bytes for s in layer.stored()) < 4000 * 45
+    assert layer.read().exceptAll(rows).isEmpty() and layer.read().count() == 4000
+    plain = new_workspace(spark, "test-size")
+    append_layer(rows, plain)
+    (size,) = spark.read.parquet(plain).select("_metadata.file_size").distinct().first()
+    assert size < 4000 * 45
