@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.context import RunContext
+from strata.functions.hashing import packed_hash, unpacked_hash
 from strata.operators import quality as quality_ops
+from strata.operators.cdc import HASHES
 from strata.operators.ingest import to_bronze
 from strata.operators.validation import split_valid
 from strata.plans import common
@@ -211,11 +213,12 @@ def compact_bronze(bronze: VersionedLayer, file_arrivals: DataFrame) -> None:
     One row per (pk, feature_hash) is kept: the copy from the earliest landed file, then the smallest
     file name.  Readers see the compacted copy once it is complete; a stop before leaves Bronze as it was.
     """
-    keyed = bronze.read().join(file_arrivals, "batch_file", "left")
-    compacted = keyed.groupBy("pk", "feature_hash").agg(
-        F.min_by(F.struct(*schemas.BRONZE.names), F.struct("arrived_at", "batch_file")).alias("r")
-    )
-    bronze.overwrite(compacted.select("r.*"), f"compaction of version {bronze.version}")
+    # Broadcast, as a row for each file is little beside the records: these are then shuffled once only.
+    keyed = bronze.read().join(F.broadcast(file_arrivals), "batch_file", "left").withColumns({c: packed_hash(c) for c in HASHES})
+    others = [c for c in schemas.BRONZE.names if c not in HASHES]
+    compacted = keyed.groupBy(*HASHES).agg(F.min_by(F.struct(*others), F.struct("arrived_at", "batch_file")).alias("r"))
+    rows = compacted.select("r.*", *(unpacked_hash(c).alias(c) for c in HASHES))
+    bronze.overwrite(rows, f"compaction of version {bronze.version}")
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
