@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -264,8 +265,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """``docs`` without those of whose words more than the share ``least`` lies in benchmark matches.
 
     Only matches of ``window`` words or more count: an item of a word or two stands in many texts by chance.
+    A text that has the words of such a short item and no others goes as well.
     """
     result = free_name(docs, "contamination")
     long = F.regexp_count("text", F.lit(WORDS)) >= window
+    words = F.array_join(F.regexp_extract_all(F.translate("text", ascii_uppercase, ascii_lowercase), F.lit(WORDS), F.lit(0)), " ")
+    item = free_name([*docs.columns, result], "item")
+    short = benchmark.where(~long).select(words.alias(item)).where(F.col(item) != "").distinct()
     found = find_matches(docs, benchmark.where(long), result, window)
-    return found.where(F.col(result).n_hit <= least * F.col(result).n_words).select(*docs.columns)
+    kept = found.where(F.col(result).n_hit <= least * F.col(result).n_words)
+    return kept.withColumn(item, F.when(F.col(result).n_words < window, words)).join(F.broadcast(short), item, "left_anti").select(*docs.columns)
