@@ -122,9 +122,10 @@ def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each text is to a language model that learned from four fifths of the documents."""
-    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    ranks = language_model.load_ranks()
+    docs = language_model.encode(_read(spark, data_dir, "documents").select("doc_id", "text"), ranks)
     held_out = in_fold("doc_id", 5, 1)
-    scored = language_model.score(docs, docs.where(~held_out), language_model.load_ranks())
+    scored = language_model.score(docs, docs.where(~held_out), ranks)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -1,14 +1,15 @@
 """Score texts by a small causal self-attention model over subword ids.
 
-The model predicts each subword from those before it.  The most frequent ids and the end of
-a text have outputs of their own; the rest share one and are told apart by their corpus
-counts, so probabilities cover every text.  Counts of neighbouring outputs give a first
-prediction, to which attention over the earlier tokens adds.  Training is spread over the
-corpus: each task improves the shared weights on windows of its own documents, and the
-results are averaged, in a few rounds.  Long texts are scored in overlapping windows, where each token counts once.
+The model predicts each subword from those before it.  Every id seen more than once has an
+embedding and an output of its own; the others share one and are told apart by their corpus
+counts, so probabilities cover every text.  The most frequent ids are predicted at once, the
+rest in two steps: first their group, then the id within it.
 
-Which of the rare ids follows which is beyond so few outputs.  The attention model's
-probabilities are therefore averaged with those from counts of up to three ids in a row.
+Training is spread over the corpus, each text being learned from once.  Texts are dealt by
+their hash into slices of about the same size, so the result doesn't depend on how the table
+is laid out.  A task improves the shared weights on one slice; what the slices of a round
+learned is averaged, and the next round starts from there.  Long texts are scored in
+overlapping windows, where each token counts once.
 
 A unigram model over whole words serves as a base line.
 """
@@ -17,8 +18,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,22 +27,24 @@ import tiktoken
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from strata.llm.common import pieces, raw_bytes, store
 from strata.llm.near_duplicates import LOWER
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-OWN = 127  # ids with an output of their own; the next output is for all others
-RARE, END = OWN, OWN + 1
+END = 31  # stands for the end of a text, and comes before the first token; more frequent ids have smaller symbols
+HEAD = END + 1  # symbols that are predicted at once
 WIDTH = 32
-AHEAD, SCORED = 8, 32  # tokens of a window that only give context, and those that it scores
-ROUNDS = 2
-BATCH = 32
-#: Weight of the attention model; the counts of runs have the rest.
-ATTENTION = 0.25
-#: Runs of ids whose counts every task holds: the most frequent, at most so many.  Others are looked up by a join.
-HELD_RUNS = 1 << 20
+AHEAD, SCORED = 8, 16  # tokens of a window that only give context, and those that it scores
+ROUNDS = 3
+BATCH = 256  # windows a step; fewer where a slice would have less than LEAST_STEPS
+LEAST_STEPS = 200
+RATE = 0.1
+SLICE_TOKENS = 2_000_000
+#: Rows of the weights that are averaged together.
+BLOCK = 1024
 #: Words whose counts every task holds; others are looked up by a join.
 COMMON_WORDS = 100_000
 
@@ -58,8 +61,15 @@ class Tokenizer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
 
+    def __reduce__(self):
+        return Tokenizer, (self.ranks,)
+
+    @cached_property  # comparing vocabularies for every text would take longer than splitting it
+    def _split(self) -> Callable[[str], list[int]]:
+        return _encoding(_Ranks(self.ranks)).encode_ordinary
+
     def ids(self, text: bytes) -> np.ndarray:
-        return np.array(_encoding(_Ranks(self.ranks)).encode_ordinary(text.decode()), np.int64)
+        return np.array(self._split(text.decode()), np.int32)
 
 
 class _Ranks:
@@ -83,13 +93,13 @@ def _encoding(ranks: _Ranks) -> tiktoken.Encoding:
 def windows(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Inputs (AHEAD + SCORED) and targets (SCORED) of each window; -1 where there is none.
 
-    ``symbols`` are the outputs of a text's tokens, ending with END, which also comes before the first.
+    ``symbols`` are those of a text's tokens, ending with END, which also comes before the first.
     """
     count = -(-len(symbols) // SCORED)
-    inputs = np.full(AHEAD + count * SCORED, -1, np.int64)
+    inputs = np.full(AHEAD + count * SCORED, -1, np.int32)
     inputs[AHEAD] = END
     inputs[AHEAD + 1 : AHEAD + len(symbols)] = symbols[:-1]
-    targets = np.full(count * SCORED, -1, np.int64)
+    targets = np.full(count * SCORED, -1, np.int32)
     targets[: len(symbols)] = symbols
     at = np.arange(count)[:, None] * SCORED + np.arange(AHEAD + SCORED)
     return inputs[at], targets.reshape(count, SCORED)
@@ -102,283 +112,258 @@ def text_windows(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 _distance = np.arange(AHEAD, AHEAD + SCORED)[:, None] - np.arange(AHEAD + SCORED)
+_BACK = np.maximum(_distance, 0)
 _MASK = np.where(_distance >= 0, 0, -1e9).astype(np.float32)
-Weights = dict[str, np.ndarray]
 
 
-def start(pairs: np.ndarray, frequencies: np.ndarray, seed: int = 0) -> Weights:
-    """Untrained weights that predict each output from the one before it, by their counts."""
+class Weights:
+    """All weights as rows of one matrix, with views of its parts.
+
+    ``embed`` has a row for each symbol; ``out`` one for each symbol of the head, each group and
+    each symbol in a group.  Group k has the symbols from ``ends[k]`` to ``ends[k + 1]``.  The last
+    input of ``out`` is always 1.  ``steps`` sums the squared gradients of each row.
+    """
+
+    def __init__(self, symbols: int, rows: np.ndarray | None = None, steps: np.ndarray | None = None):
+        ends = [min(HEAD, symbols)]
+        while ends[-1] < symbols:
+            ends.append(min(symbols, ends[-1] + min(1024, max(32, ends[-1] // 3))))
+        self.symbols, self.ends = symbols, np.array(ends)
+        self.top = HEAD + len(ends) - 1
+        sizes = {"near": 1, "match": WIDTH, "join": WIDTH, "mix": WIDTH, "embed": symbols, "out": self.top + symbols - HEAD}
+        self.start = dict(zip(sizes, np.cumsum([0, *sizes.values()]).tolist()))
+        count = sum(sizes.values())
+        self.rows = np.zeros((count, WIDTH), np.float32) if rows is None else rows
+        self.steps = np.full(count, 1e-8, np.float32) if steps is None else steps
+        self.parts = {n: self.rows[at : at + sizes[n]] for n, at in self.start.items()}
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self.parts[name]
+
+    def __reduce__(self):
+        return Weights, (self.symbols, self.rows, self.steps)
+
+    def copy(self) -> Weights:
+        return Weights(self.symbols, self.rows.copy(), self.steps.copy())
+
+
+def start(frequencies: np.ndarray, seed: int = 0) -> Weights:
+    """Untrained weights that predict each symbol by its frequency, whatever comes before."""
     random = np.random.default_rng(seed)
-    w = {n: random.normal(0, WIDTH**-0.5, (WIDTH, WIDTH)) for n in ("query", "key", "value", "join")}
-    w["embed"] = random.normal(0, 0.3, (END + 1, WIDTH))
-    w["near"] = -0.1 * np.maximum(_distance, 0)[-1, ::-1].astype(float)  # preference for a distance
-    w["out"] = random.normal(0, 0.01, (WIDTH, END + 1))
-    w["pairs"] = np.log(pairs + 5 * (frequencies + 0.5) / (frequencies + 0.5).sum()) - np.log(pairs.sum(1, keepdims=True) + 5)
-    return {n: x.astype(np.float32) for n, x in w.items()}
-
-
-def _forward(w: Weights, inputs: np.ndarray):
-    x = w["embed"][inputs]
-    late = x[:, AHEAD:]
-    q, k, v = late @ w["query"], x @ w["key"], x @ w["value"]
-    near = w["near"][np.maximum(_distance, 0)] + _MASK
-    a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + near
+    w = Weights(len(frequencies))
+    for name, spread in (("match", 0.02), ("join", WIDTH**-0.5), ("embed", 0.3), ("out", 0.01)):
+        w[name][:] = random.normal(0, spread, w[name].shape)
+    w["near"][0, : AHEAD + SCORED] = -0.15 * np.arange(AHEAD + SCORED)  # preference for a distance
+    w["mix"][:] = np.eye(WIDTH)
+    share = frequencies / frequencies.sum()
+    groups = np.array([share[a:b].sum() for a, b in zip(w.ends, w.ends[1:])])
+    w["out"][:, -1] = np.log2(np.r_[share[:HEAD], groups, share[HEAD:] / np.repeat(groups, np.diff(w.ends))])
+    return w
+
+
+def _powers(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray | float]:
+    """Two to the power of each logit, their sum in each row, and what was taken off first so that it is finite."""
+    with np.errstate(over="ignore"):
+        p = np.exp2(logits)
+        total = p @ np.ones(p.shape[1], np.float32)
+    if 1e-30 < total.min() and total.max() < 1e30:
+        return p, total, 0.0
+    high = logits.max(1)
+    p = np.exp2(logits - high[:, None])
+    return p, p.sum(1), high
+
+
+def _predict(h: np.ndarray, out: np.ndarray, targets: np.ndarray, share: np.ndarray | None):
+    """Binary logarithm of each target's probability; with ``share``, also the gradients of ``h`` and ``out``."""
+    logits, at = h @ out.T, np.arange(len(h))
+    own = logits[at, targets]
+    p, total, high = _powers(logits)
+    found = own - high - np.log2(total)
+    if share is None:
+        return found, None, None
+    p *= (share / total)[:, None]
+    p[at, targets] -= share
+    return found, p @ out, (h.T @ p).T
+
+
+def _run(w: Weights, inputs: np.ndarray, targets: np.ndarray, learn: bool = False):
+    """Binary logarithm of each target's probability, 0 where there is none; the gradients of rows instead, to learn."""
+    flat = lambda y: y.reshape(-1, WIDTH)
+    x = w["embed"].take(inputs, 0, mode="wrap")
+    late = np.ascontiguousarray(x[:, AHEAD:])
+    q = late @ w["match"]
+    a = q @ x.transpose(0, 2, 1)
+    a += w["near"][0][_BACK] + _MASK
     a += np.where(inputs < 0, np.float32(-1e9), np.float32(0))[:, None]
-    a = np.exp(a - a.max(2, keepdims=True))
-    a /= a.sum(2, keepdims=True)
-    mixed = a @ v
-    h = late + mixed @ w["join"]
-    logits = h.reshape(-1, WIDTH) @ w["out"]
-    logits += w["pairs"][inputs[:, AHEAD:].ravel()]
-    return x, late, q, k, v, a, mixed, h, logits
+    np.exp2(np.minimum(a, 60, out=a), out=a)
+    a /= (a @ np.ones(a.shape[2], np.float32))[:, :, None] + np.float32(1e-30)
+    mixed = a @ x
+    h = flat(late) @ w["mix"]
+    h += flat(mixed) @ w["join"]
+    h[:, -1] = 1
+    t = targets.ravel()
+    there = t >= 0
+    share = there * np.float32(1 / max(1, there.sum())) if learn else None
+    group = (np.searchsorted(w.ends, t, "right") - 1).astype(np.int16)  # -1 in the head
+    found, dh, g = _predict(h, w["out"][: w.top], np.where(group < 0, np.maximum(t, 0), HEAD + group), share)
+    out = w.start["out"]
+    gradients = [(slice(out, out + w.top), g)]
+    order = np.argsort(group, kind="stable")
+    cuts = np.searchsorted(group[order], np.arange(len(w.ends)))
+    for k in np.flatnonzero(np.diff(cuts)):
+        at = order[cuts[k] : cuts[k + 1]]
+        rows = slice(w.top + w.ends[k] - HEAD, w.top + w.ends[k + 1] - HEAD)
+        more, d, g = _predict(h[at], w["out"][rows], t[at] - w.ends[k], share[at] if learn else None)
+        found[at] += more
+        if learn:
+            dh[at] += d
+            gradients.append((slice(out + rows.start, out + rows.stop), g))
+    if not learn:
+        return np.where(there, found, 0).reshape(targets.shape)
+    dh[:, -1] = 0
+    dmixed = (dh @ w["join"].T).reshape(late.shape)
+    da = dmixed @ x.transpose(0, 2, 1)
+    dx = a.transpose(0, 2, 1) @ dmixed
+    da -= (dmixed * mixed).sum(2, keepdims=True)
+    da *= a * np.float32(np.log(2))
+    du = flat(da @ x)
+    near = np.bincount(_BACK.ravel(), da.sum(0).ravel(), WIDTH)[None]
+    for name, g in (("near", near), ("match", flat(late).T @ du), ("join", flat(mixed).T @ dh), ("mix", flat(late).T @ dh)):
+        gradients.append((slice(w.start[name], w.start[name] + len(g)), g * np.float32(1)))
+    dx += da.transpose(0, 2, 1) @ q
+    dx[:, AHEAD:] += (dh @ w["mix"].T + du @ w["match"].T).reshape(late.shape)
+    key = inputs + 1  # short integers are sorted in linear time
+    order = np.argsort(key.astype(np.uint16) if w.symbols < 1 << 16 else key, None, kind="stable")
+    ids = inputs.ravel()[order]
+    first = np.flatnonzero(np.diff(ids, prepend=-2))
+    first = first[ids[first] >= 0]
+    begin = first[0]
+    gradients.append((w.start["embed"] + ids[first], np.add.reduceat(flat(dx)[order[begin:]], first - begin)))
+    return gradients
 
 
 def log_probability(w: Weights, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural logarithm of each target's probability; 0 where there is none."""
-    out = np.zeros(targets.shape, np.float32)
-    for i in range(0, len(inputs), BATCH):
-        logits, t = _forward(w, inputs[i : i + BATCH])[-1], targets[i : i + BATCH].ravel()
-        own = logits[np.arange(len(t)), t]
-        np.exp(np.minimum(logits, 80, out=logits), out=logits)
-        out[i : i + BATCH] = np.where(t < 0, 0, own - np.log(logits.sum(1))).reshape(-1, SCORED)
-    return out
-
-
-def gradient(w: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weights:
-    """Gradient of the mean negative log probability."""
-    x, late, q, k, v, a, mixed, h, logits = _forward(w, inputs)
-    t = targets.ravel()
-    p = np.exp(logits - logits.max(1, keepdims=True))
-    p /= p.sum(1, keepdims=True)
-    p[np.arange(len(t)), t] -= 1
-    p[t < 0] = 0
-    p /= max(1, (t >= 0).sum())
-    g = {"out": h.reshape(-1, WIDTH).T @ p}  # the pairs stay as counted
-    dh = (p @ w["out"].T).reshape(h.shape)
-    flat = lambda y: y.reshape(-1, WIDTH)
-    g["join"] = flat(mixed).T @ flat(dh)
-    dmixed = dh @ w["join"].T
-    da = dmixed @ v.transpose(0, 2, 1)
-    dv = a.transpose(0, 2, 1) @ dmixed
-    ds = a * (da - (da * a).sum(2, keepdims=True))
-    g["near"] = np.bincount(np.maximum(_distance, 0).ravel(), ds.sum(0).ravel(), AHEAD + SCORED)
-    ds = ds * np.float32(WIDTH**-0.5)
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-    g["query"], g["key"], g["value"] = flat(late).T @ flat(dq), flat(x).T @ flat(dk), flat(x).T @ flat(dv)
-    dx = dk @ w["key"].T + dv @ w["value"].T
-    dx[:, AHEAD:] += dh + dq @ w["query"].T
-    g["embed"] = np.zeros_like(w["embed"])
-    np.add.at(g["embed"], inputs[inputs >= 0], dx[inputs >= 0])
-    return g
-
-
-def improve(w: Weights, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> tuple[Weights, int]:
-    """Adam steps over the batches; the weights and the number of windows seen."""
-    w = {n: x.copy() for n, x in w.items()}
-    first = {n: np.zeros_like(x) for n, x in w.items() if n != "pairs"}
-    second = {n: x.copy() for n, x in first.items()}
-    seen = 0
-    for step, (inputs, targets) in enumerate(batches, 1):
-        for n, g in gradient(w, inputs, targets).items():
-            first[n] += 0.1 * (g - first[n])
-            second[n] += 0.01 * (g * g - second[n])
-            w[n] -= (rate * first[n] / (1 - 0.9**step) / (np.sqrt(second[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-        seen += len(inputs)
-    return w, seen
-
-
-def runs(ids: np.ndarray, size: int) -> list[np.ndarray]:
-    """Keys of the runs of one, two and three ids that end at each token of a text, and at its end.
-
-    A key has the ids plus one as digits to the base ``size`` + 2; ``size`` itself stands for the
-    end, which also comes before the first token.  Only that one has no run of three.
-    """
-    digits = np.r_[size, ids, size] + 1
-    pairs = digits[:-1] * (size + 2) + digits[1:]
-    return [digits[1:], pairs, pairs[:-1] * (size + 2) + digits[2:]]
-
+    found = [_run(w, inputs[i : i + BATCH], targets[i : i + BATCH]) for i in range(0, len(inputs), BATCH)]
+    return np.concatenate(found) * np.log(2)
 
-class Runs:
-    """Probability of each token by how often it follows the one or two before it.
-
-    Runs that aren't known, and a share for those never seen, leave their part to the shorter run.
-    ``kinds`` says how many different runs continue each digit and each key; without it, ``keys``
-    are taken as all that is known.
-    """
 
-    def __init__(self, counts: np.ndarray, texts: int, keys: np.ndarray, n: np.ndarray, kinds: tuple[np.ndarray, np.ndarray] | None = None):
-        self.size = len(counts)
-        every = np.r_[0, counts, texts]  # by digit
-        self.single = np.r_[0, every[1:] + 0.5] / (every[1:] + 0.5).sum()
-        # A run is no more frequent than its beginning, so the beginnings of held runs are held too.
-        self.keys, self.n = np.r_[keys, np.iinfo(np.int64).max], np.r_[n, 0].astype(float)
-        if kinds:
-            self.after_one, self.after_two = self._after(every, kinds[0]), self._after(self.n, np.r_[kinds[1], 0])
-            return
-        before = keys // (self.size + 2)
-        first = before < self.size + 2
-        self.after_one = self._left(every, before[first], n[first])
-        self.after_two = self._left(self.n, np.searchsorted(self.keys, before[~first]), n[~first])
-
-    @staticmethod
-    def _after(total: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-        """As ``_left``, for beginnings all of whose continuations are counted."""
-        return np.where((kinds == 0)[:, None], 1, np.stack([kinds, total + kinds], 1))
-
-    @staticmethod
-    def _left(total: np.ndarray, before: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """For each beginning: the part of what follows that the shorter run decides, and the divisor."""
-        kinds = np.bincount(before, minlength=len(total))
-        left = total - np.bincount(before, n, len(total)) + kinds
-        none = kinds == 0
-        return np.stack([np.where(none, 1, left), np.where(none, 1, total + kinds)], 1)
-
-    def missing(self, ids: np.ndarray) -> np.ndarray:
-        """The runs of two and three in a text that aren't held, each once."""
-        own = np.unique(np.concatenate(runs(ids, self.size)[1:]))
-        return own[self.keys[np.searchsorted(self.keys, own)] != own]
-
-    def _find(self, keys: np.ndarray, others: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Counts of runs, and what ``_left`` says of them."""
-        at = np.searchsorted(self.keys, keys)
-        found = self.keys[at] == keys
-        n, after = self.n[at] * found, np.where(found[:, None], self.after_two[at], 1)
-        if others is not None and len(others[0]):
-            at = np.minimum(np.searchsorted(others[0], keys), len(others[0]) - 1)
-            found = others[0][at] == keys
-            n = np.where(found, others[1][at], n)
-            after = np.where(found[:, None], self._after(others[1], others[2])[at], after)
-        return n, after
-
-    def probability(self, ids: np.ndarray, others: np.ndarray | None = None) -> np.ndarray:
-        """``others`` has keys, in order, counts and kinds of runs that aren't held."""
-        one, two, three = runs(ids, self.size)
-        left, total = self.after_one[np.r_[self.size + 1, one[:-1]]].T
-        n, after = self._find(two, others)
-        p = (n + left * self.single[one]) / total
-        if len(three):
-            left, total = after[:-1].T
-            p[1:] = (self._find(three, others)[0] + left * p[1:]) / total
-        return p
+def improve(w: Weights, batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float = RATE) -> tuple[Weights, np.ndarray]:
+    """A step for each batch, smaller where a row has moved much; the weights and how often each row moved."""
+    w = w.copy()
+    moved = np.zeros(len(w.rows), np.float32)
+    inner = w.start["embed"]  # the rows before it take part in every prediction
+    for inputs, targets in batches:
+        for rows, g in _run(w, inputs, targets, learn=True):
+            total = w.steps[rows] + np.square(g).mean(1)
+            w.steps[rows] = total
+            slower = 0.3 if isinstance(rows, slice) and rows.start < inner else 1
+            w.rows[rows] -= g * (np.float32(rate * slower) / np.sqrt(total))[:, None]
+            moved[rows] += 1
+    return w, moved
 
 
 class Model:
-    """Weights, which output each id has, and the logarithm of its share in that output."""
+    """Weights, the symbol of each id, and the logarithm of the id's share in that symbol."""
 
-    runs: Runs
+    weights: Weights
 
-    def __init__(self, tokenizer: Tokenizer, counts: np.ndarray):
-        self.tokenizer = tokenizer
-        top = np.argsort(-counts, kind="stable")[:OWN]
-        self.symbol = np.full(len(counts), RARE)
-        self.symbol[top] = np.arange(OWN)
-        rare = np.where(self.symbol == RARE, counts + 0.5, 0)
-        self.share = np.where(self.symbol == RARE, np.log(np.maximum(rare, 0.5) / rare.sum()), 0.0)
-        self.weights: Weights = {}
+    def __init__(self, counts: np.ndarray, texts: int):
+        order = np.argsort(-counts, kind="stable")
+        own = max(END, int((counts > 1).sum()))  # ids with a symbol of their own; the next is for all others
+        self.symbol = np.empty(len(counts), np.int32)
+        self.symbol[order] = np.minimum(np.arange(len(counts)), own)
+        self.symbol += self.symbol >= END
+        rare = np.where(self.symbol == own + 1, counts + 0.5, 0)
+        self.share = np.where(rare > 0, np.log(np.maximum(rare, 0.5) / max(rare.sum(), 0.5)), 0.0)
+        self.frequencies = np.bincount(self.symbol, counts + 0.5)
+        self.frequencies[END] = texts + 0.5
 
     def symbols(self, ids: np.ndarray) -> np.ndarray:
-        return np.r_[self.symbol[ids], END]
+        return np.r_[self.symbol[ids], np.int32(END)]
 
-    def score(self, text: bytes, others: np.ndarray | None = None) -> float:
-        """Log10 probability of the text and its end; ``others`` are counts of runs that aren't held."""
-        ids = self.tokenizer.ids(text)
-        attended = log_probability(self.weights, *windows(self.symbols(ids))).ravel()[: len(ids) + 1] + np.r_[self.share[ids], 0]
-        return float(np.log10(ATTENTION * np.exp(attended) + (1 - ATTENTION) * self.runs.probability(ids, others)).sum())
+    def score(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Log10 probability of each text, given as ids, and its end."""
+        found = [windows(self.symbols(ids)) for ids in texts]
+        by_window = log_probability(self.weights, *map(np.concatenate, zip(*found))).sum(1, dtype=float)
+        first = np.cumsum([0, *(len(f[0]) for f in found[:-1])])
+        return (np.add.reduceat(by_window, first) + [self.share[ids].sum() for ids in texts]) / np.log(10)
 
 
-def _most_frequent(counted: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys, in order, counts and kinds of the runs above the least frequency that ``HELD_RUNS`` allows."""
-    level = F.floor(F.log2("n") * 8)
-    least, held = None, 0
-    for row in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # 8 a power of two
-        held += row["count"]
-        if held > HELD_RUNS:
-            break
-        least = row.level
-    table = counted.where(level >= least if least is not None else F.lit(False)).toArrow().sort_by("run")
-    return table["run"].to_numpy(), table["n"].to_numpy(), table["kinds"].to_numpy()
+def _kind(ranks: dict[bytes, int]) -> type:
+    return np.uint16 if len(ranks) < 1 << 16 else np.int32
 
 
-def train(docs: DataFrame, ranks: dict[bytes, int], rounds: int = ROUNDS) -> tuple[Model, DataFrame]:
+def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``docs`` with the ids of each text in a column ``token_ids``, stored so that texts are split once."""
+    tokenizer, kind = Tokenizer(ranks), _kind(ranks)
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            ids = [tokenizer.ids(text).astype(kind).tobytes() for text in raw_bytes(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*batch.schema.names, "token_ids"])
+
+    return store(docs.mapInArrow(split, StructType([*docs.schema, StructField("token_ids", BinaryType())])), "ids")
+
+
+def train(docs: DataFrame, ranks: dict[bytes, int], rounds: int = ROUNDS) -> Model:
     """Learn from the texts of ``docs``; null and empty ones count as texts that end at once.
 
-    Also returns all runs of two and three ids with their counts (run, n, kinds).
+    ``docs`` may come from ``encode``.
     """
-    tokenizer = Tokenizer(ranks)
-    kind = np.uint16 if len(ranks) < 1 << 16 else np.uint32
+    kind = _kind(ranks)
+    if "token_ids" not in docs.columns:
+        docs = encode(docs, ranks)
 
-    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of runs in each piece of texts, and its ids, with ``len(ranks)`` after each text."""
-        for batch in pieces(batches, "text"):
-            found: list[list[np.ndarray]] = [[], [], []]
-            parts = []
-            for text in raw_bytes(batch.column("text")):
-                ids = tokenizer.ids(text)
-                for keys, run in zip(found, runs(ids, len(ranks))):
-                    keys.append(run)
-                parts.append(np.r_[ids, len(ranks)].astype(kind).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([b"".join(parts)])], ["run", "n", "ids"])
-            for keys in found:
-                run, n = np.unique(np.concatenate(keys), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(run), pa.array(n.astype(np.int64)), pa.nulls(len(run), pa.binary())], ["run", "n", "ids"])
-
-    gathered = store(docs.select("text").mapInArrow(gather, "run bigint, n bigint, ids binary"), "ids")
-    counted = store(gathered.where("run IS NOT NULL").groupBy("run").agg(F.sum("n").alias("n")), "run-counts")
-    longer = counted.where(F.col("run") >= len(ranks) + 2)
-    kinds = longer.groupBy(F.expr(f"run div {len(ranks) + 2}").alias("run")).agg(F.count("*").alias("kinds"))
-    counted = store(counted.join(kinds, "run", "left").select("run", "n", F.coalesce("kinds", F.lit(0)).alias("kinds")), "runs")
-    gathered = gathered.where("ids IS NOT NULL")
-    digits, after = np.zeros((2, len(ranks) + 2), np.int64)
-    single = F.col("run") < len(digits)
-    for row in counted.where(single).collect():  # one row per id of the vocabulary
-        digits[row.run], after[row.run] = row.n, row.kinds
-    counts, texts = digits[1:-1], int(digits[-1])
-    model = Model(tokenizer, counts)
-    keys, n, kinds_of_keys = _most_frequent(counted.where(~single))
-    model.runs = Runs(counts, texts, keys, n, (after, kinds_of_keys))
-    symbol = np.r_[model.symbol, END]
-
-    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of neighbouring outputs; the end of a text also comes before the first."""
-        pairs = np.zeros((END + 1) ** 2, np.int64)
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each id occurs; the number of texts stands under the next one."""
+        counts = np.zeros(len(ranks) + 1, np.int64)
         for batch in batches:
-            for raw in raw_bytes(batch.column("ids")):
-                own = np.r_[END, symbol[np.frombuffer(raw, kind)]]
-                pairs += np.bincount(own[:-1] * (END + 1) + own[1:], minlength=len(pairs))
-        used = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(pairs[used])], ["pair", "n"])
-
-    pairs = np.zeros((END + 1) ** 2)
-    for row in gathered.select("ids").mapInArrow(follow, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        pairs[row.pair] = row.n  # one row per pair of outputs at most
-    frequencies = np.r_[np.bincount(model.symbol, counts, OWN + 1), texts]
-    model.weights = start(pairs.reshape(END + 1, END + 1), frequencies)
-    names = [n for n in model.weights if n != "pairs"]
-    for number in range(rounds):
+            for ids in batch.column("ids").to_pylist():
+                counts[:-1] += np.bincount(np.frombuffer(ids, kind), minlength=len(ranks))
+            counts[-1] += batch.num_rows
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+
+    encoded = docs.select(F.xxhash64(*(c for c in docs.columns if c != "token_ids")).alias("row"), F.col("token_ids").alias("ids"))
+    counts = np.zeros(len(ranks) + 1, np.int64)
+    for row in encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        counts[row.id] = row.n  # one row per id of the vocabulary
+    model = Model(counts[:-1], int(counts[-1]))
+    model.weights = start(model.frequencies)
+    slices = max(1, round(int(counts.sum()) / SLICE_TOKENS))
+    sliced = encoded.withColumn("slice", F.pmod("row", F.lit(slices)).cast("int"))
+    symbol = model.symbol
+    for number in range(min(rounds, slices)):
         weights = model.weights
 
-        def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def parts():
-                for batch in batches:
-                    for raw in raw_bytes(batch.column("ids")):
-                        inputs, targets = text_windows(symbol[np.frombuffer(raw, kind)])
-                        order = np.random.default_rng(number).permutation(len(inputs))
-                        for i in range(0, len(order), BATCH):
-                            yield inputs[order[i : i + BATCH]], targets[order[i : i + BATCH]]
-
-            learned, seen = improve(weights, parts(), 0.005 / 2**number)
-            if seen:
-                flat = np.concatenate([learned[n].ravel() for n in names]).astype(float) * seen
-                at = pa.array(np.arange(len(flat), dtype=np.int32))
-                yield pa.RecordBatch.from_arrays([at, pa.array(flat), pa.array(np.full(len(flat), seen))], ["at", "x", "seen"])
-
-        rows = gathered.select("ids").mapInArrow(learn, "at int, x double, seen bigint").groupBy("at").agg((F.sum("x") / F.sum("seen")).alias("x")).collect()
-        if rows:  # one row per weight
-            flat = np.zeros(len(rows))
-            flat[[r.at for r in rows]] = [r.x for r in rows]
-            ends = np.cumsum([weights[n].size for n in names])
-            model.weights = {"pairs": weights["pairs"]} | {n: part.reshape(weights[n].shape).astype(np.float32) for n, part in zip(names, np.split(flat, ends[:-1]))}
-    return model, counted.where(~single)
+        def learn(table: pa.Table) -> pa.Table:
+            """What one slice changes, in blocks of rows: how often each row moved, and times that, by how much."""
+            texts = table.sort_by("row").column("ids").to_pylist()
+            inputs, targets = text_windows(np.concatenate([np.r_[symbol[np.frombuffer(ids, kind)], np.int32(END)] for ids in texts]))
+            order = np.random.default_rng(0).permutation(len(inputs))
+            size = max(1, min(BATCH, len(order) // LEAST_STEPS))
+            parts = (order[i : i + size] for i in range(0, len(order), size))
+            learned, moved = improve(weights, ((inputs[at], targets[at]) for at in parts))
+            change = np.c_[learned.rows - weights.rows, learned.steps - weights.steps, np.ones_like(moved)] * moved[:, None]
+            blocks = [b for b in range(0, len(moved), BLOCK) if moved[b : b + BLOCK].any()]
+            return pa.table({"block": pa.array(blocks, pa.int32()), "change": pa.array([change[b : b + BLOCK].tobytes() for b in blocks], pa.binary())})
+
+        def add(table: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(c.as_py(), np.float32).astype(float) for c in table.column("change"))
+            return pa.table({"block": table.column("block")[:1], "change": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+        own = sliced.where(F.col("slice") % min(rounds, slices) == number)
+        own = own.repartitionByRange(len(range(number, slices, rounds)), "slice")  # a task for each
+        changes = own.groupBy("slice").applyInArrow(learn, "block int, change binary").groupBy("block").applyInArrow(add, "block int, change binary")
+        model.weights = weights.copy()
+        for row in changes.collect():  # all weights once
+            change = np.frombuffer(row.change, np.float32).reshape(-1, WIDTH + 2)
+            change = change[:, :-1] / np.maximum(change[:, -1:], 1)
+            at = slice(row.block, row.block + len(change))
+            model.weights.rows[at] += change[:, :-1]
+            model.weights.steps[at] += change[:, -1]
+    return model
 
 
 def _hashes(text: bytes) -> np.ndarray:
@@ -393,8 +378,11 @@ def score(docs: DataFrame, learn_from: DataFrame, ranks: dict[bytes, int]) -> Da
     ``score`` is the model's log10 probability of the text.  ``base_score`` is that of a unigram
     model over words and ends of texts with half a count added; n_tokens and n_known (seen in
     training) count those.  Null and empty texts have one token, their end.  Rows that repeat
-    doc_id and text are scored alike, each with its own row.
+    doc_id and text are scored alike, each with its own row.  Both tables may come from ``encode``.
     """
+    kind = _kind(ranks)
+    if "token_ids" not in docs.columns:
+        docs = encode(docs, ranks)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -407,22 +395,15 @@ def score(docs: DataFrame, learn_from: DataFrame, ranks: dict[bytes, int]) -> Da
     scale = total + 0.5 * (distinct + 1)
     common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).orderBy("word").collect()
     words, seen = (np.array([r[k] for r in common], np.int64) for k in (0, 1))
-    model, all_runs = train(learn_from, ranks)
-
-    def missing_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            for row, text in zip(batch.column("row").to_pylist(), raw_bytes(batch.column("text"))):
-                own = model.runs.missing(model.tokenizer.ids(text))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), row)), pa.array(own)], ["row", "run"])
+    model = train(learn_from, ranks)
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with the score and the common words' part for each text, and rows for its other words."""
         names = ["row", "word", "times", "n_tokens", "n_known", "base", "score"]
         for batch in pieces(batches, "text"):
-            for row, text, found in zip(batch.column("row").to_pylist(), raw_bytes(batch.column("text")), batch.column("runs")):
-                others = None
-                if found.is_valid:
-                    others = np.stack([found.values.field(k).to_numpy() for k in range(3)])
+            texts = raw_bytes(batch.column("text"))
+            scores = model.score([np.frombuffer(ids, kind) for ids in batch.column("token_ids").to_pylist()]) if texts else []
+            for row, text, scored in zip(batch.column("row").to_pylist(), texts, scores):
                 own = _hashes(text)
                 at = np.minimum(np.searchsorted(words, own), max(0, len(words) - 1))
                 hit = words[at] == own if len(words) else np.zeros(len(own), bool)
@@ -438,19 +419,13 @@ def score(docs: DataFrame, learn_from: DataFrame, ranks: dict[bytes, int]) -> Da
                         first(len(own), pa.int64()),
                         first(int(hit.sum()), pa.int64()),
                         first(float(base), pa.float64()),
-                        first(model.score(text, others), pa.float64()),
+                        first(float(scored), pa.float64()),
                     ],
                     names,
                 )
 
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
-    texts = keyed.select("row", "text")
-    found = F.struct("run", "n", "kinds")
-    if all_runs.count() > len(model.runs.keys) - 1:
-        missing = texts.mapInArrow(missing_runs, "row bigint, run bigint").join(all_runs, "run")
-        texts = texts.join(missing.groupBy("row").agg(F.sort_array(F.collect_set(found)).alias("runs")), "row", "left")
-    else:
-        texts = texts.withColumn("runs", F.lit(None).cast("array<struct<run:bigint,n:bigint,kinds:bigint>>"))
+    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text", "token_ids")
+    texts = keyed.select("row", "text", "token_ids")
     rows = store(
         texts.mapInArrow(look_up, "row bigint, word bigint, times bigint, n_tokens bigint, n_known bigint, base double, score double"),
         "looked-up",

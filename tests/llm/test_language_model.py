@@ -12,26 +12,42 @@ from strata.llm import language_model as lm
 BYTES = {bytes([i]): i for i in range(256)}
 
 
-def counted(texts):
-    """Runs of byte texts, counted the plain way."""
-    found = Counter()
-    for text in texts:
-        for keys in lm.runs(np.frombuffer(text, np.uint8).astype(np.int64), 256):
-            found.update(keys.tolist())
-    keys = np.array(sorted(found), np.int64)
-    n = np.array([found[k] for k in keys])
-    single = np.zeros(258, np.int64)
-    single[keys[keys < 258]] = n[keys < 258]
-    return single[1:-1], int(single[-1]), keys[keys >= 258], n[keys >= 258]
+def trained(texts, least):
+    """A model of byte texts that took ``least`` steps."""
+    ids = [np.frombuffer(text, np.uint8) for text in texts]
+    model = lm.Model(np.bincount(np.concatenate(ids), minlength=256), len(texts))
+    batch = lm.text_windows(np.concatenate([model.symbols(i) for i in ids]))
+    model.weights, _ = lm.improve(lm.start(model.frequencies), [batch] * least)
+    return model
 
 
 @pytest.mark.parametrize("least", [1, 2, 50])
 def test_probabilities_after_any_start_sum_to_one(least):
-    counts, texts, keys, n = counted([b"abcab", b"abd", b"", b"ccab", b"b"])
-    held = lm.Runs(counts, texts, keys[n >= least], n[n >= least])
+    model = trained([b"abcab", b"abd", b"", b"ccab", b"b"], least)
     for start in (b"", b"a", b"ab", b"zz", b"cab"):
-        following = [held.probability(np.array([*start, i]))[len(start)] for i in range(256)]
-        assert sum(following) + held.probability(np.array([*start], np.int64))[-1] == pytest.approx(1)
+        begun = np.frombuffer(start, np.uint8)
+        inputs, _ = lm.windows(model.symbols(begun))
+        p = 0.0
+        for i in range(257):  # 256 is the end
+            target = np.full((1, lm.SCORED), -1)
+            target[0, len(start)] = model.symbol[i] if i < 256 else lm.END
+            p += np.exp(lm.log_probability(model.weights, inputs, target).sum() + (model.share[i] if i < 256 else 0))
+        assert p == pytest.approx(1, abs=1e-5)
+
+
+def test_steps_follow_the_gradient():
+    model = trained([b"abcab", b"abd" * 9, b"", b"ccab", b"b", bytes(range(40, 90)) * 2], 3)
+    inputs, targets = lm.text_windows(model.symbols(np.frombuffer(b"abcabd" * 5 + bytes(range(40, 90)), np.uint8)))
+    w, mean = model.weights, lambda w: -lm.log_probability(w, inputs, targets)[targets >= 0].mean(dtype=float) / np.log(2)
+    whole = np.zeros_like(w.rows)
+    for rows, g in lm._run(w, inputs, targets, learn=True):
+        whole[rows] += g
+    for name in ("near", "match", "join", "mix", "embed", "out"):
+        part = slice(w.start[name], w.start[name] + len(w[name]))
+        step = np.zeros_like(w.rows)
+        step[part] = whole[part] * 0.02 / np.linalg.norm(whole[part])
+        up, down = (lm.Weights(w.symbols, w.rows + sign * step) for sign in (1, -1))
+        assert (mean(up) - mean(down)) / 0.04 == pytest.approx(np.linalg.norm(whole[part]), rel=0.05), name
 
 
 def test_a_token_counts_once_however_long_the_text():
@@ -69,8 +85,12 @@ def test_runs_that_tasks_do_not_hold_count_too(spark, monkeypatch):
     texts = ["the red stone", "the red river", "a red stone", "", "the end"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     whole = {r.doc_id: r.score for r in lm.score(docs, docs, BYTES).collect()}
-    monkeypatch.setattr(lm, "HELD_RUNS", 5)
+    monkeypatch.setattr(lm, "COMMON_WORDS", 2)
     assert {r.doc_id: r.score for r in lm.score(docs, docs, BYTES).collect()} == pytest.approx(whole)
+    split = docs.repartition(5)  # nor does it matter how the texts are spread
+    monkeypatch.setattr(lm, "SLICE_TOKENS", 20)
+    sliced = {r.doc_id: r.score for r in lm.score(docs, docs, BYTES).collect()}
+    assert {r.doc_id: r.score for r in lm.score(split, split, BYTES).collect()} == pytest.approx(sliced)
 
 
 def test_windows_of_several_texts_are_those_of_each():
@@ -82,8 +102,8 @@ def test_windows_of_several_texts_are_those_of_each():
 
 def test_short_texts_and_ends_train_the_model(spark):
     docs = spark.createDataFrame([(i, "ab") for i in range(40)], "doc_id int, text string")
-    model, _ = lm.train(docs, BYTES)
-    untrained = lm.start(np.zeros((lm.END + 1, lm.END + 1)), np.ones(lm.END + 1))
+    model = lm.train(docs, BYTES)
+    untrained = lm.start(model.frequencies)
     assert not np.array_equal(model.weights["out"], untrained["out"])
     symbols = model.symbols(np.frombuffer(b"ab", np.uint8))
     assert lm.log_probability(model.weights, *lm.windows(symbols)).ravel()[:3].min() > np.log(0.5)
