@@ -319,8 +319,7 @@ def train(docs: DataFrame, ranks: dict[bytes, int], rounds: int = ROUNDS) -> Mod
         """How often each id occurs; the number of texts stands under the next one."""
         counts = np.zeros(len(ranks) + 1, np.int64)
         for batch in batches:
-            for ids in batch.column("ids").to_pylist():
-                counts[:-1] += np.bincount(np.frombuffer(ids, kind), minlength=len(ranks))
+            counts[:-1] += np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(ranks))
             counts[-1] += batch.num_rows
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
@@ -354,7 +353,7 @@ def train(docs: DataFrame, ranks: dict[bytes, int], rounds: int = ROUNDS) -> Mod
             return pa.table({"block": table.column("block")[:1], "change": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
         own = sliced.where(F.col("slice") % min(rounds, slices) == number)
-        own = own.repartitionByRange(len(range(number, slices, rounds)), "slice")  # a task for each
+        own = own.repartitionByRange(4 * len(range(number, slices, rounds)), "slice")  # with few ranges, two slices may share a task
         changes = own.groupBy("slice").applyInArrow(learn, "block int, change binary").groupBy("block").applyInArrow(add, "block int, change binary")
         model.weights = weights.copy()
         for row in changes.collect():  # all weights once

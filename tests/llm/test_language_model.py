@@ -114,3 +114,11 @@ def test_nothing_to_learn_from(spark):
     result = lm.score(docs, docs.limit(0), BYTES).collect()
     assert {(r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in result} == {(1, 3, 0, 0), (2, 1, 0, 0)}
     assert all(math.isfinite(r.score) for r in result)
+
+
+def test_the_vocabulary_is_looked_up_once(monkeypatch):
+    asked, found = [], lm._encoding
+    monkeypatch.setattr(lm, "_encoding", lambda ranks: asked.append(1) or found(ranks))
+    tokenizer = lm.Tokenizer(BYTES)
+    assert [tokenizer.ids(text).tolist() for text in (b"a", b"bc", b"")] == [[97], [98, 99], []]
+    assert len(asked) == 1
