@@ -134,3 +134,18 @@ def test_changes_that_move_a_key_leave_no_old_row(spark):
     )
     target.state.merge(moved, "moved", keys_move=True)
     assert sorted((r.user_id, r.event_type) for r in target.silver().collect()) == [("u1", "view"), ("u2", "click")]
+
+
+def test_small_merges_write_their_own_rows_only(spark):
+    target = MergeTarget(spark, LayerPaths(new_workspace(spark, "test-merge")))
+    merge_batch(target, feed(spark, [change(user=f"u{i}") for i in range(9)]), RUN, "first")
+    late = [change(user="u0", op="D", updated_at="2024-03-05T00:00:00Z"), change(user="u1", op="U", updated_at="2024-03-05T00:00:00Z")]
+    for i, row in enumerate(late):
+        merge_batch(target, feed(spark, [row]), RUN, str(i))
+        assert target.state.layer.read_commit(str(i)).count() == 1
+    merged = {(r.user_id, r.op) for r in target.silver().collect()}
+    assert merged == {("u1", "U"), *((f"u{i}", "I") for i in range(2, 9))}
+    assert target.silver(version=1).count() == 9 and target.silver(version=2).count() == 8
+    target.state.settle()
+    assert {(r.user_id, r.op) for r in target.silver().collect()} == merged
+    assert sum(s.rows for s in target.state.layer.stored() if s.values[0]) == 8
