@@ -98,6 +98,24 @@ def test_merge_with_stop_equals_rebuild_and_drops_emptied_partitions(spark, monk
     assert "purchase" not in {event_type for live, event_type, _ in (s.values for s in target.state.layer.stored()) if live}
 
 
+def test_small_files_are_merged_together_but_keep_their_versions(spark):
+    at = lambda i: {"batch_file": f"raw/{i:02}", "arrived_at": f"2024-03-{i + 1:02}T00:00:00Z"}
+    first = [{**change(user=f"u{i}"), **at(0)} for i in range(40)]
+    later = [{**change(user=f"u{i}", op="D", updated_at="2024-03-20T00:00:00Z"), **at(i)} for i in range(1, 10)]
+    raw = feed(spark, [*first, *later, {**change(user=None), **at(10)}])  # the last file has nothing for Silver
+    target = MergeTarget(spark, LayerPaths(new_workspace(spark, "test-merge")))
+    assert merge_feed_by_file(target, raw) == 11
+    for layer, writes in ((target.bronze, 1), (target.state.layer, 3)):  # Silver: the first file, the others, settling
+        folders = [r.folder for r in layer.log().where("folder IS NOT NULL").select("folder").collect()]
+        assert len({f.split("/data/")[1].split("/")[0] for f in folders}) == writes
+    reopened = MergeTarget(spark, target.paths)
+    assert [reopened.silver(version).count() for version in (1, 2, 5, 10, 11)] == [40, 39, 36, 31, 31]
+    assert {(r.run_id, r.batch_file) for r in reopened.bronze.read_commit("raw/03", "raw/10").collect()} == {
+        ("merge:raw/03", "raw/03"), ("merge:raw/10", "raw/10")
+    }
+    assert merge_feed_by_file(reopened, raw) == 0 and reopened.bronze.read().count() == 50
+
+
 def test_empty_event_type_can_be_merged_and_deleted(spark):
     target = MergeTarget(spark, LayerPaths(new_workspace(spark, "test-merge")))
     merge_batch(target, feed(spark, [change(event_type=""), change(user="u2", event_type="", timestamp=None)]), RUN, "a")
