@@ -11,7 +11,7 @@ from strata.operators.ingest import to_bronze
 from strata.operators.monitoring import file_ingest_stats
 from strata.sources.workspace import new_workspace
 from strata.streaming import bronze, reports, state
-from strata.streaming.common import StreamPaths
+from strata.streaming.common import StreamPaths, run_to_end
 from tests.helpers import change, feed
 from tests.test_incremental import history, rows_of
 
@@ -89,6 +89,14 @@ def test_reports_join_what_single_files_add(spark, monkeypatch):
     assert changes == {"u1": (5, 0), "u2": (5, 0), "u3": (0, 1)}
 
 
+def test_sessions_take_a_record_through_the_state_once(spark, monkeypatch):
+    root, queries = new_workspace(spark, "test-stream"), []
+    land(feed(spark, [change(f"u{i}") for i in range(3)]), f"{root}/landing", ["raw/f1.json"])
+    monkeypatch.setattr(reports, "run_to_end", lambda query: queries.append(query) or run_to_end(query))
+    assert reports.sessions_available(spark, f"{root}/landing", StreamPaths(f"{root}/out")).count() == 3
+    assert sum(state.numRowsUpdated for p in queries[0].recentProgress for state in p.stateOperators) == 3
+
+
 def test_repeated_micro_batch_adds_nothing(spark):
     path = new_workspace(spark, "test-stream")
     part = spark.createDataFrame([(None, "click", "u", 2)], reports.HOURLY)
